@@ -37,11 +37,10 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 def patient_outcomes(log: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
     """Per (run, patient): whether all their queries succeeded and their total seconds."""
-    return log.groupBy(*by, "patient_id").agg(
-        F.bool_and("success").alias("all_succeeded"),
-        F.sum("seconds").alias("total_seconds"),
-        F.min("started_at").alias("first_started_at"),
-    )
+    aggs = [F.bool_and("success").alias("all_succeeded"), F.sum("seconds").alias("total_seconds")]
+    if "started_at" in log.columns:
+        aggs.append(F.min("started_at").alias("first_started_at"))
+    return log.groupBy(*by, "patient_id").agg(*aggs)
 
 
 def queries_per_second(queries: Column, seconds: Column) -> Column:
