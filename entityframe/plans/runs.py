@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityframe.operators import entities, quality, runlog
-from entityframe.session import work_dir
+from entityframe.session import path_exists, work_dir
 from entityframe.sources.tables import data_columns, load_table
 
 RUN_LOG_TABLE = "query_runs"
@@ -86,18 +86,12 @@ def validate_run_log(spark: SparkSession, folder: str, out: str | None = None) -
         F.when(F.size(broken) == 0, F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(out)
-    quarantine = spark.read.parquet(f"{out}/status=quarantine") if _exists(spark, f"{out}/status=quarantine") else None
-    if quarantine is None:
+    if not path_exists(spark, f"{out}/status=quarantine"):
         return spark.createDataFrame([], "row_index bigint, rule string")
+    quarantine = spark.read.parquet(f"{out}/status=quarantine")
     return quarantine.select("row_index", F.explode("rules").alias("rule"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 _DISTINCT_LOG_SQL = "SELECT DISTINCT * FROM query_runs"
 
 _PATIENTS_SQL = f"""
