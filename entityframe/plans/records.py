@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entityframe.functions.names import ROSTER_KEY_CANDIDATES, TABLE_KEY_CANDIDATES, resolve_key, sql_names
-from entityframe.operators import entities, wide
+from entityframe.operators import entities, identity, wide
 from entityframe.operators.entities import ENTITY, POS
 from entityframe.sources.tables import CLINICAL_TABLES, ROSTER_TABLE, SOURCE_TABLES, data_columns, load_tables
 
@@ -126,6 +126,16 @@ def sanitize_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Identity groups: ids sharing all values of any group are linked.
+IDENTITY_GROUPS = (("SSN",), ("FIRST", "LAST", "BIRTHDATE"))
+
+
+def patient_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group roster ids that likely belong to one person (shared SSN, or name and birth date)."""
+    p = load_tables(spark, folder, [ROSTER_TABLE])[ROSTER_TABLE]
+    return identity.components(p, entities.key_of(p, ROSTER_TABLE), IDENTITY_GROUPS)
+
+
 def text_search(spark: SparkSession, folder: str, table: str = "medications",
                 column: str = "DESCRIPTION", pattern: str = "%insulin%") -> DataFrame:
     """Rows whose text column matches a LIKE pattern, ignoring letter case."""
