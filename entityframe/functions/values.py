@@ -39,32 +39,18 @@ def decimal_text_value(c: Column) -> Column:
     return F.when(is_decimal_text(c), trimmed_blanks(c).try_cast("double"))
 
 
+# Decimal pattern for doubles: at least one fraction digit, no grouping, no
+# exponent, and as many fraction digits as a double can need.
+PLAIN_DOUBLE_PATTERN = "0.0" + "#" * 340
+
+
 def plain_double_text(c: Column) -> Column:
     """Render a double in plain decimal without exponent.
 
-    Spark prints doubles with the shortest digits that read back exactly, but
-    switches to scientific notation (`1.0E7`, `1.0E-4`); this moves the point
-    instead. NaN and infinities render as Spark prints them.
+    The digits are the shortest that read back as the same double; the
+    point never floats (1.0E7 renders as 10000000.0, 1.0E-4 as 0.0001).
     """
-    s = c.cast("string")
-    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    m = F.regexp_extract(s, pattern, 0)
-    sign = F.regexp_extract(s, pattern, 1)
-    lead = F.regexp_extract(s, pattern, 2)
-    frac = F.regexp_extract(s, pattern, 3)
-    exp = F.regexp_extract(s, pattern, 4).try_cast("int")
-    frac = F.when(frac == F.lit("0"), F.lit("")).otherwise(frac)
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    # Exponent >= 0: pad with zeros, or put the point inside the digits.
-    big = F.when(
-        n <= exp + 1,
-        F.concat(sign, digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0")),
-    ).otherwise(
-        F.concat(sign, F.substring(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2))
-    )
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    return F.when(m == F.lit(""), s).when(exp >= 0, big).otherwise(small)
+    return F.call_function("format_number", c.cast("double"), F.lit(PLAIN_DOUBLE_PATTERN))
 
 
 def utc_timestamp_text(c: Column) -> Column:

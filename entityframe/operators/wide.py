@@ -7,9 +7,10 @@ which several tables share; a shared name keeps only its first column, and
 for each entity that column comes from the first table (in name order) in
 which the entity has rows, padding included.
 
-Physical plan: every table is numbered with the skew-safe `number_rows`,
-packed into one struct column per table ("block"), and the blocks meet in one
-union grouped by (entity, pos). A per-entity presence mask, built from
+Physical plan: every table is packed into one struct column per table
+("block"), the tables meet in one union that is numbered once per (entity,
+table) with the skew-safe `number_rows`, and the union is grouped by
+(entity, pos). A per-entity presence mask, built from
 pre-aggregated key counts, is joined once; that join also keeps roster
 entities only. No per-entity loop, file or table exists at any point.
 """
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entityframe.functions.names import prefixed_name
-from entityframe.operators.entities import ENTITY, POS, key_counts, positions, roster
-from entityframe.sources.tables import ROSTER_TABLE, data_columns
+from entityframe.operators.entities import ENTITY, POS, key_counts, key_of, number_rows, roster
+from entityframe.sources.tables import ORDER_COLS, ROSTER_TABLE, data_columns
 
 PRESENT = "_ef_present"
 
@@ -129,16 +130,18 @@ def merged_blocks(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TA
     parts = []
     for ti, t in enumerate(layout.tables):
         df = tables[t]
-        numbered = positions(df, t, None, roster_table)
+        key = key_of(df, t, roster_table)
         own = F.struct(*[F.col(s.source).alias(s.name) for s in layout.slots if s.table_index == ti])
-        cols = [F.col(ENTITY).cast("string").alias(ENTITY), F.col(POS)]
+        cols = [F.col(key).cast("string").alias(ENTITY), F.lit(ti).alias("_ef_t"), *ORDER_COLS]
         for tj in range(len(layout.tables)):
             b = layout.block(tj)
             cols.append(own.alias(b) if tj == ti else F.lit(None).cast(block_types[tj]).alias(b))
-        parts.append(numbered.select(*cols))
+        parts.append(df.where(F.col(key).isNotNull()).select(*cols))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
+    # All tables are numbered in one pass: positions count per (entity, table).
+    union = number_rows(union, [ENTITY, "_ef_t"])
     blocks = [layout.block(i) for i in range(len(layout.tables))]
     merged = union.groupBy(ENTITY, POS).agg(*[F.first(b, ignorenulls=True).alias(b) for b in blocks])
     mask = presence(tables, roster(tables, roster_table), layout, roster_table)

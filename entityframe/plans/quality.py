@@ -16,7 +16,7 @@ from entityframe.functions.values import cents, is_decimal_text
 from entityframe.operators import entities, quality
 from entityframe.operators.entities import ENTITY
 from entityframe.operators.summaries import source_column
-from entityframe.session import work_dir
+from entityframe.session import run_concurrently, work_dir
 from entityframe.sources.tables import (
     CLINICAL_TABLES, ORDER_COLS, ROSTER_TABLE, SOURCE_TABLES, data_columns, load_table, load_tables,
 )
@@ -51,8 +51,8 @@ def dedupe_source_rows(spark: SparkSession, folder: str, out: str | None = None)
     """Drop exact repeated rows of every table (first copy kept, file order) and count them."""
     out = out or work_dir(spark, "dedupe_source_rows")
     tables = load_tables(spark, folder, SOURCE_TABLES)
-    for name, df in tables.items():
-        _write_in_file_order(quality.dedupe(df), f"{out}/{name}")
+    run_concurrently([lambda name=name, df=df: _write_in_file_order(quality.dedupe(df), f"{out}/{name}")
+                      for name, df in tables.items()])
     return _union([quality.repeat_counts(df).select(F.lit(name).alias("table_name"), "*")
                    for name, df in tables.items()])
 
@@ -159,12 +159,9 @@ def normalize_null_tokens(spark: SparkSession, folder: str, tokens: Sequence[str
     """Turn exact placeholder texts into nulls in every text column; store and count."""
     out = out or work_dir(spark, "normalize_null_tokens")
     tables = load_tables(spark, folder, SOURCE_TABLES)
-    counts = []
-    for name, df in tables.items():
-        cleaned, _ = quality.replace_tokens(df, tokens)
-        _write_in_file_order(cleaned, f"{out}/{name}")
-        counts.append(quality.token_counts(df, name, tokens))
-    return _union(counts)
+    run_concurrently([lambda name=name, df=df: _write_in_file_order(quality.replace_tokens(df, tokens)[0], f"{out}/{name}")
+                      for name, df in tables.items()])
+    return _union([quality.token_counts(df, name, tokens) for name, df in tables.items()])
 
 
 def validate_source_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -178,7 +175,7 @@ def validate_source_tables(spark: SparkSession, folder: str, out: str | None = N
     out = out or work_dir(spark, "validate_source_tables")
     tables = load_tables(spark, folder, CLINICAL_TABLES)
     roster_ids = entities.roster(tables).withColumn("_ef_on", F.lit(True))
-    failures = []
+    failures, writes = [], []
     for name, df in tables.items():
         key = entities.key_of(df, name)
         indexed = entities.row_index(df)
@@ -194,8 +191,10 @@ def validate_source_tables(spark: SparkSession, folder: str, out: str | None = N
         ).withColumn("status", F.when(F.size("reasons") == 0, F.lit("passed")).otherwise(F.lit("quarantine")))
         # One pass per table: passing and failing rows land in two partitions,
         # each in file order.
-        staged.orderBy("row_index").write.mode("overwrite").partitionBy("status").parquet(f"{out}/rows/{name}")
+        writes.append(lambda staged=staged, name=name: staged.orderBy("row_index").write.mode("overwrite")
+                      .partitionBy("status").parquet(f"{out}/rows/{name}"))
         failures.append(f"{out}/rows/{name}")
+    run_concurrently(writes)
     stored = _union([
         spark.read.schema("row_index bigint, reasons array<string>, status string").parquet(path)
         .where(F.col("status") == F.lit("quarantine"))

@@ -8,6 +8,8 @@ can read what another wrote and a lost executor loses nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions (one per table, say) from a few driver threads.
+
+    Spark schedules their jobs side by side; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
