@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entityframe.session import checkpoint_root
+
 ID = "patient_id"
 
 
@@ -38,6 +40,7 @@ def memberships(df: DataFrame, key: str, groups: Sequence[Sequence[str]]) -> Dat
 
 def components(df: DataFrame, key: str, groups: Sequence[Sequence[str]], max_rounds: int = 100) -> DataFrame:
     """Per distinct id: the smallest id of its component and the component's size."""
+    checkpoint_root(df.sparkSession)
     nodes = df.where(F.col(key).isNotNull()).select(F.col(key).alias(ID)).distinct()
     member = memberships(df, key, groups).checkpoint()
     labels = nodes.select(ID, F.col(ID).alias("label")).checkpoint()

@@ -7,6 +7,7 @@ can read what another wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -38,12 +39,21 @@ def build_session(app: str = "entityframe", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; fails when unset."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    When it is unset, a local-mode session (one machine, so any local folder
+    is shared) gets a fresh folder of its own; on a cluster this fails, since
+    executors could not read each other's local folders.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="entityframe-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
