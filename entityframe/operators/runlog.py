@@ -64,7 +64,7 @@ def summarize(log: DataFrame, by: Sequence[str] = ("run_id",), queries_per_patie
         F.col("patients").cast("bigint"),
         F.col("successful_patients").cast("bigint"),
         (F.col("patients") - F.col("successful_patients")).cast("bigint").alias("failed_patients"),
-        (F.col("successful_patients") / F.col("patients")).cast("double").alias("success_rate"),
+        F.try_divide(F.col("successful_patients"), F.col("patients")).cast("double").alias("success_rate"),
         F.col("total_query_seconds").cast("double"),
         queries_per_second(F.lit(queries_per_patient) * F.col("patients"), F.col("total_query_seconds"))
         .alias("queries_per_second"),

@@ -135,7 +135,7 @@ def run_log_summary(stream: DataFrame, store: str, checkpoint: str) -> None:
         write_batch(summary.select(
             "run_id", F.col("patients").cast("bigint"), F.col("successful_patients").cast("bigint"),
             (F.col("patients") - F.col("successful_patients")).cast("bigint").alias("failed_patients"),
-            (F.col("successful_patients") / F.col("patients")).alias("success_rate"),
+            F.try_divide(F.col("successful_patients"), F.col("patients")).alias("success_rate"),
             "total_query_seconds",
             runlog.queries_per_second(F.lit(3) * F.col("patients"), F.col("total_query_seconds")).alias("queries_per_second"),
             "fastest_patient_seconds", "slowest_patient_seconds", "mean_patient_seconds"), f"{store}/summary", bid)
