@@ -202,3 +202,46 @@ SELECT table_name, CAST(count(*) AS BIGINT) AS total_rows,
        CAST(count(*) FILTER (WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM roster)) AS BIGINT) AS orphan_rows
 FROM rows_ WHERE table_name <> 'patients' GROUP BY table_name
 """
+
+
+def _values(rows) -> str:
+    return ", ".join("(" + ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in r) + ")" for r in rows)
+
+
+_TABLE_CANDIDATES_SQL = _values((n, i) for i, n in enumerate(TABLE_KEY_CANDIDATES))
+_ROSTER_CANDIDATES_SQL = _values((n, i) for i, n in enumerate(ROSTER_KEY_CANDIDATES))
+
+RESOLVE_ENTITY_KEY_SQL = f"""
+WITH cols AS (SELECT table_name, column_name FROM information_schema.columns),
+tabs AS (SELECT * FROM (VALUES {_values((t,) for t in SOURCE_TABLES)}) t(table_name)),
+cand AS (SELECT 'other' AS kind, * FROM (VALUES {_TABLE_CANDIDATES_SQL}) c(name, rnk)
+         UNION ALL SELECT 'roster', * FROM (VALUES {_ROSTER_CANDIDATES_SQL}) c(name, rnk)),
+hits AS (SELECT t.table_name, c.name, c.rnk FROM tabs t JOIN cols x ON x.table_name = t.table_name
+         JOIN cand c ON c.name = x.column_name
+          AND c.kind = CASE WHEN t.table_name = '{ROSTER_TABLE}' THEN 'roster' ELSE 'other' END)
+SELECT t.table_name, arg_min(h.name, h.rnk) AS key_column
+FROM tabs t LEFT JOIN hits h ON h.table_name = t.table_name GROUP BY t.table_name
+"""
+
+_EXEMPT_SQL = ", ".join(f"'{n}'" for n in ("patient_id", "id", "patient", "Id", "PATIENT", "PATIENTID"))
+
+_WIDE_COLUMNS_SQL = f"""
+SELECT table_name, ordinal_position,
+       CASE WHEN column_name IN ({_EXEMPT_SQL}) THEN column_name
+            ELSE table_name || '_' || regexp_replace(column_name, '^(' || table_name || '_)+(.)', '\\2') END AS name
+FROM information_schema.columns
+WHERE table_name IN ({", ".join(f"'{t}'" for t in CLINICAL_TABLES)})
+"""
+
+DROP_DUPLICATE_COLUMNS_SQL = f"""
+WITH named AS ({_WIDE_COLUMNS_SQL}),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY table_name, ordinal_position) AS k FROM named)
+SELECT CAST(row_number() OVER (ORDER BY table_name, ordinal_position) AS INTEGER) AS ordinal,
+       name AS column_name, table_name AS source_table
+FROM firsts WHERE k = 1
+"""
+
+SANITIZE_COLUMNS_SQL = f"""
+SELECT ordinal, column_name, regexp_replace(column_name, '[-. ]', '_', 'g') AS sql_name
+FROM ({DROP_DUPLICATE_COLUMNS_SQL})
+"""

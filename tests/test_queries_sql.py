@@ -14,6 +14,9 @@ CASES = [
     (records.entity_coverage, records.ENTITY_COVERAGE_SQL),
     (records.text_search, records.TEXT_SEARCH_SQL),
     (records.orphan_rows, records.ORPHAN_ROWS_SQL),
+    (records.resolve_entity_key, records.RESOLVE_ENTITY_KEY_SQL),
+    (records.drop_duplicate_columns, records.DROP_DUPLICATE_COLUMNS_SQL),
+    (records.sanitize_columns, records.SANITIZE_COLUMNS_SQL),
     (runs.run_summary, runs.RUN_SUMMARY_SQL),
     (runs.run_verdict, runs.RUN_VERDICT_SQL),
     (runs.top_errors, runs.TOP_ERRORS_SQL),
