@@ -65,37 +65,41 @@ def patient_demographics(tables: Mapping[str, DataFrame], roster_table: str = RO
     })
 
 
-def _longest_slice(tables: Mapping[str, DataFrame]) -> Column:
-    counts = [F.count(F.when(F.col("table_name") == F.lit(t), F.lit(1))) for t in tables]
-    return counts[0] if len(counts) == 1 else F.greatest(*counts)
-
-
-def _per_entity(tables: Mapping[str, DataFrame], measures: Mapping[str, Mapping[str, Column]],
-                aggs: list[Column], roster_table: str) -> DataFrame:
-    """Aggregate the narrow union per key, then keep roster entities only.
-
-    Aggregating before the roster join shrinks the join input to one row per
-    key; orphan and null keys fall out at the join, and roster entities with
-    no rows anywhere still get a row.
+def _per_entity(tables: Mapping[str, DataFrame], distinct: Mapping[str, tuple[str, Column]],
+                maxima: Mapping[str, tuple[str, Column]], roster_table: str) -> DataFrame:
+    """Slice lengths, distinct counts and maxima per roster entity in one aggregation.
+
+    Distinct measures are first reduced to distinct (key, value) pairs over
+    their own table only, so the final aggregation counts plain rows: no
+    distinct-aggregate expansion multiplies the rows of the other (larger)
+    tables. Every table contributes its key (and a measured column where it
+    owns one) to one narrow union aggregated per key, map-side combined;
+    orphan and null keys fall out at the roster join.
     """
-    union = keyed_union(tables, measures, roster_table)
-    per_key = union.groupBy(ENTITY).agg(*aggs)
+    names = sorted(tables)
+    rows = keyed_union(tables, {t: {f"_x_{n}": c for n, (tt, c) in maxima.items() if tt == t} for t in names},
+                       roster_table).withColumn("_ef_kind", F.lit(None).cast("string"))
+    for n, (t, c) in distinct.items():
+        df = tables[t]
+        key = key_of(df, t, roster_table)
+        pairs = (df.where(F.col(key).isNotNull() & c.isNotNull())
+                 .select(F.col(key).cast("string").alias(ENTITY), c.alias("_ef_v")).distinct())
+        rows = rows.unionByName(pairs.select(ENTITY, F.lit(n).alias("_ef_kind")), allowMissingColumns=True)
+    counts = [F.count(F.when(F.col("table_name") == F.lit(t), F.lit(1))) for t in names]
+    aggs = [(counts[0] if len(counts) == 1 else F.greatest(*counts)).alias("total_records")]
+    aggs += [F.count(F.when(F.col("_ef_kind") == F.lit(n), F.lit(1))).alias(n) for n in distinct]
+    aggs += [F.max(f"_x_{n}").alias(n) for n in maxima]
+    per_key = rows.groupBy(ENTITY).agg(*aggs)
     return roster(tables, roster_table).join(per_key, on=ENTITY, how="left")
 
 
 def clinical_activity(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:
     """Wide-record rows, distinct medications, distinct procedures and latest encounter."""
-    measures = {
-        "medications": {"_m": source_column(tables["medications"], "medications", "DESCRIPTION")},
-        "procedure_records": {"_p": source_column(tables["procedure_records"], "procedure_records", "CODE")},
-        "encounters": {"_e": source_column(tables["encounters"], "encounters", "START")},
-    }
-    out = _per_entity(tables, measures, [
-        _longest_slice(tables).alias("total_records"),
-        F.count_distinct("_m").alias("unique_medications"),
-        F.count_distinct("_p").alias("unique_procedures"),
-        F.max("_e").alias("latest_encounter"),
-    ], roster_table)
+    out = _per_entity(tables, {
+        "unique_medications": ("medications", source_column(tables["medications"], "medications", "DESCRIPTION")),
+        "unique_procedures": ("procedure_records",
+                              source_column(tables["procedure_records"], "procedure_records", "CODE")),
+    }, {"latest_encounter": ("encounters", source_column(tables["encounters"], "encounters", "START"))}, roster_table)
     return out.select(
         ENTITY,
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
@@ -105,17 +109,12 @@ def clinical_activity(tables: Mapping[str, DataFrame], roster_table: str = ROSTE
     )
 
 
-def clinical_record_count(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:
-    """Wide-record rows, distinct medication and distinct condition descriptions."""
-    measures = {
-        "medications": {"_m": source_column(tables["medications"], "medications", "DESCRIPTION")},
-        "conditions": {"_c": source_column(tables["conditions"], "conditions", "DESCRIPTION")},
-    }
-    out = _per_entity(tables, measures, [
-        _longest_slice(tables).alias("total_records"),
-        F.count_distinct("_m").alias("unique_medications"),
-        F.count_distinct("_c").alias("unique_conditions"),
-    ], roster_table)
+def _record_count(tables: Mapping[str, DataFrame], roster_table: str, value) -> DataFrame:
+    meds, conds = tables["medications"], tables["conditions"]
+    out = _per_entity(tables, {
+        "unique_medications": ("medications", value(source_column(meds, "medications", "DESCRIPTION"))),
+        "unique_conditions": ("conditions", value(source_column(conds, "conditions", "DESCRIPTION"))),
+    }, {}, roster_table)
     return out.select(
         ENTITY,
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
@@ -124,32 +123,21 @@ def clinical_record_count(tables: Mapping[str, DataFrame], roster_table: str = R
     )
 
 
+def clinical_record_count(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:
+    """Wide-record rows, distinct medication and distinct condition descriptions."""
+    return _record_count(tables, roster_table, lambda c: c)
+
+
 def approx_clinical_record_count(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:
     """As `clinical_record_count`, with distinct counts over 64-bit fingerprints.
 
     Per-patient distinct counts are small, where a HyperLogLog sketch (about
     12 KB per group at 1% error) costs far more than the values themselves.
-    Counting distinct xxhash64 fingerprints instead shuffles 8 bytes per
+    Deduplicating xxhash64 fingerprints instead shuffles 8 bytes per
     (patient, value) pair whatever the text length; the only error is a hash
     collision between two values of one patient, about n^2 / 2^65.
     """
-    med = source_column(tables["medications"], "medications", "DESCRIPTION")
-    cond = source_column(tables["conditions"], "conditions", "DESCRIPTION")
-    measures = {
-        "medications": {"_m": F.when(med.isNotNull(), F.xxhash64(med))},
-        "conditions": {"_c": F.when(cond.isNotNull(), F.xxhash64(cond))},
-    }
-    out = _per_entity(tables, measures, [
-        _longest_slice(tables).alias("total_records"),
-        F.count_distinct("_m").alias("unique_medications"),
-        F.count_distinct("_c").alias("unique_conditions"),
-    ], roster_table)
-    return out.select(
-        ENTITY,
-        F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
-        F.coalesce("unique_medications", F.lit(0)).cast("bigint").alias("unique_medications"),
-        F.coalesce("unique_conditions", F.lit(0)).cast("bigint").alias("unique_conditions"),
-    )
+    return _record_count(tables, roster_table, lambda c: F.when(c.isNotNull(), F.xxhash64(c)))
 
 
 def healthcare_summary(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:
