@@ -74,3 +74,13 @@ def test_coverage_counts_roster_rows_only(spark):
     got = sorted((r["table_name"], r["patient_id"], r["rows"]) for r in cov.collect())
     assert got == [("conditions", "a", 2), ("patients", "a", 1), ("patients", "b", 2)]
     assert F is not None
+
+
+def test_hot_key_is_numbered_by_several_tasks(spark):
+    # One key holds most rows; its blocks hash to different partitions.
+    rows = [("hot" if i % 10 else f"k{i}", i) for i in range(600)]
+    df = ordered_frame(spark, rows, "PATIENT string, v long").repartition(4)
+    numbered = entities.number_rows(df.withColumnRenamed("PATIENT", "patient_id"), ["patient_id"])
+    parts = (numbered.where(F.col("patient_id") == "hot")
+             .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert parts > 1
