@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from entityframe.functions.names import prefixed_name
 from entityframe.operators.entities import ENTITY, key_of, keyed_union, roster
+from entityframe.operators.wide import wide_records
 from entityframe.sources.tables import ORDER_COLS, ROSTER_TABLE, data_columns
 
 
@@ -140,12 +141,33 @@ def approx_clinical_record_count(tables: Mapping[str, DataFrame], roster_table:
     return _record_count(tables, roster_table, lambda c: F.when(c.isNotNull(), F.xxhash64(c)))
 
 
-def healthcare_summary(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:
+def healthcare_summary_by_row_groups(wide: DataFrame, expenses: str = "patients_HEALTHCARE_EXPENSES",
+                                     coverage: str = "patients_HEALTHCARE_COVERAGE",
+                                     code: str = "procedure_records_CODE") -> DataFrame:
+    """The summary grouped literally over wide rows, keeping the group that holds row 0.
+
+    Expenses and coverage sit on row 0 only, so the wide rows form a group
+    with those values (row 0 alone, unless padding repeats them) and a group
+    of nulls; only procedure codes beside row 0 count. Grouping keys compare
+    nulls as equal.
+    """
+    groups = wide.groupBy(ENTITY, expenses, coverage).agg(
+        F.count_distinct(code).alias("total_procedures"), F.min("pos").alias("_ef_first"))
+    return groups.where(F.col("_ef_first") == 0).select(
+        ENTITY, F.col(expenses).cast("double").alias("total_expenses"),
+        F.col(coverage).cast("double").alias("coverage"), F.col("total_procedures").cast("bigint"))
+
+
+def healthcare_summary(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE,
+                       spread: bool = True) -> DataFrame:
     """Expenses and coverage from the first roster row, with distinct procedure codes.
 
-    The first row's values apply to the whole entity, so every procedure row
-    counts, not only the one beside them.
+    By default the first row's values apply to the whole entity, so every
+    procedure row counts, not only the one beside them. With `spread=False`
+    the wide rows are grouped literally (see `healthcare_summary_by_row_groups`).
     """
+    if not spread:
+        return healthcare_summary_by_row_groups(wide_records(tables, roster_table))
     p = tables[roster_table]
     key = key_of(p, roster_table, roster_table)
     first = first_rows(p, key, {

@@ -33,3 +33,14 @@ def test_first_row_values_apply_to_the_whole_patient(spark):
     got = {r.patient_id: tuple(r)[1:] for r in
            summaries.healthcare_summary({"patients": p, "procedure_records": procs}).collect()}
     assert got == {"a": (10.5, 1.0, 2), "b": (None, 2.0, 0)}
+
+
+def test_literal_row_groups_count_only_procedures_beside_row_zero(spark):
+    # Made-up patient: expenses on the roster row, three procedure rows.
+    p = ordered_frame(spark, [("a", 10.5, 1.0)], "Id string, HEALTHCARE_EXPENSES double, HEALTHCARE_COVERAGE double")
+    procs = ordered_frame(spark, [("a", "x"), ("a", "y"), ("a", "z")], "PATIENT string, CODE string")
+    tables = {"patients": p, "procedure_records": procs}
+    spread = summaries.healthcare_summary(tables).collect()
+    literal = summaries.healthcare_summary(tables, spread=False).collect()
+    assert [tuple(r) for r in spread] == [("a", 10.5, 1.0, 3)]
+    assert [tuple(r) for r in literal] == [("a", 10.5, 1.0, 1)]
