@@ -15,8 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (runtime
-# broadcast choice, partition coalescing, skew-join splitting), UTC time,
-# and no UI server.
+# broadcast choice, partition coalescing, skew-join splitting), UTC time, no
+# UI server, partition values read as text, and stored timestamps as
+# standard UTC-adjusted microseconds.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
