@@ -201,7 +201,7 @@ def latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("_ef_q")[0].alias("p50"), F.col("_ef_q")[1].alias("p95"), F.col("_ef_q")[2].alias("p99"))
 
 
-def log_rule_checks(known_queries: Sequence[str] = BATTERY_QUERIES, repeat: str = "_ef_repeat") -> dict[str, Column]:
+def log_rules(known_queries: Sequence[str] = BATTERY_QUERIES, repeat: str = "_ef_repeat") -> dict[str, Column]:
     """The run log's own rules, each a condition that is true when a row breaks it.
 
     `repeat` names a boolean column marking copies of an earlier row.

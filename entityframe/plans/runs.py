@@ -80,7 +80,7 @@ def validate_run_log(spark: SparkSession, folder: str, out: str | None = None) -
     log = load_table(spark, folder, RUN_LOG_TABLE)
     cols = data_columns(log)
     checked = quality.mark_repeats(entities.row_index(log), cols)
-    broken = quality.reasons(runlog.log_rule_checks(repeat=quality.REPEAT))
+    broken = quality.reasons(runlog.log_rules(repeat=quality.REPEAT))
     staged = checked.select(
         *cols, "row_index", broken.alias("rules"),
         F.when(F.size(broken) == 0, F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
