@@ -51,3 +51,11 @@ def test_published_catalog_answers_like_the_summary(spark, scratch):
     folder = data_dir("sf0.01")
     assert_matches(catalog.adhoc_sql(spark, folder, out=scratch + "/wide"), folder,
                    clinical.CLINICAL_ACTIVITY_SUMMARY_SQL)
+
+
+def test_split_and_sink_match_sql(spark, scratch):
+    from entityframe.plans import files
+
+    folder = data_dir("odd")
+    assert_matches(files.split_by_patient(spark, folder, scratch + "/split"), folder, files.SPLIT_BY_PATIENT_SQL)
+    assert_matches(files.csv_sink(spark, folder, out=scratch + "/csv"), folder, files.CSV_SINK_SQL)
