@@ -40,7 +40,8 @@ def healthcare_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, one view per source table) for the
 # per-patient summaries above; the tests compare the jobs with it.
 
-_SLICE_KEYS_SQL = """
+# The patient key of every row of the ten clinical tables, with its table.
+SLICE_KEYS_SQL = """
     SELECT PATIENT AS k, 'allergies' AS t FROM allergies
     UNION ALL SELECT PATIENTID, 'claims_transactions' FROM claims_transactions
     UNION ALL SELECT PATIENT, 'conditions' FROM conditions
@@ -55,7 +56,7 @@ _SLICE_KEYS_SQL = """
 
 CLINICAL_ACTIVITY_SUMMARY_SQL = f"""
 WITH roster AS (SELECT DISTINCT Id AS patient_id FROM patients WHERE Id IS NOT NULL),
-slices AS ({_SLICE_KEYS_SQL}),
+slices AS ({SLICE_KEYS_SQL}),
 longest AS (SELECT k, max(n) AS n FROM (SELECT k, t, count(*) AS n FROM slices GROUP BY k, t) GROUP BY k),
 meds AS (SELECT PATIENT AS k, count(DISTINCT DESCRIPTION) AS n FROM medications GROUP BY PATIENT),
 procs AS (SELECT PATIENT AS k, count(DISTINCT CODE) AS n FROM procedure_records GROUP BY PATIENT),
@@ -74,7 +75,7 @@ LEFT JOIN encs e ON e.k = r.patient_id
 
 CLINICAL_RECORD_COUNT_SQL = f"""
 WITH roster AS (SELECT DISTINCT Id AS patient_id FROM patients WHERE Id IS NOT NULL),
-slices AS ({_SLICE_KEYS_SQL}),
+slices AS ({SLICE_KEYS_SQL}),
 longest AS (SELECT k, max(n) AS n FROM (SELECT k, t, count(*) AS n FROM slices GROUP BY k, t) GROUP BY k),
 meds AS (SELECT PATIENT AS k, count(DISTINCT DESCRIPTION) AS n FROM medications GROUP BY PATIENT),
 conds AS (SELECT PATIENT AS k, count(DISTINCT DESCRIPTION) AS n FROM conditions GROUP BY PATIENT)

@@ -225,7 +225,8 @@ FROM tabs t LEFT JOIN hits h ON h.table_name = t.table_name GROUP BY t.table_nam
 
 _EXEMPT_SQL = ", ".join(f"'{n}'" for n in ("patient_id", "id", "patient", "Id", "PATIENT", "PATIENTID"))
 
-_WIDE_COLUMNS_SQL = f"""
+# Every clinical table column with its wide-record name (table prefix once, key names kept).
+WIDE_COLUMN_NAMES_SQL = f"""
 SELECT table_name, ordinal_position,
        CASE WHEN column_name IN ({_EXEMPT_SQL}) THEN column_name
             ELSE table_name || '_' || regexp_replace(column_name, '^(' || table_name || '_)+(.)', '\\2') END AS name
@@ -234,7 +235,7 @@ WHERE table_name IN ({", ".join(f"'{t}'" for t in CLINICAL_TABLES)})
 """
 
 DROP_DUPLICATE_COLUMNS_SQL = f"""
-WITH named AS ({_WIDE_COLUMNS_SQL}),
+WITH named AS ({WIDE_COLUMN_NAMES_SQL}),
 firsts AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY table_name, ordinal_position) AS k FROM named)
 SELECT CAST(row_number() OVER (ORDER BY table_name, ordinal_position) AS INTEGER) AS ordinal,
        name AS column_name, table_name AS source_table

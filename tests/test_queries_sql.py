@@ -59,3 +59,11 @@ def test_split_and_sink_match_sql(spark, scratch):
     folder = data_dir("odd")
     assert_matches(files.split_by_patient(spark, folder, scratch + "/split"), folder, files.SPLIT_BY_PATIENT_SQL)
     assert_matches(files.csv_sink(spark, folder, out=scratch + "/csv"), folder, files.CSV_SINK_SQL)
+
+
+def test_folder_export_counts_match_sql(spark, scratch):
+    from entityframe.plans import files
+
+    folder = data_dir("odd")
+    assert_matches(files.patient_folder_export(spark, folder, scratch + "/folders"), folder,
+                   files.PATIENT_FOLDER_EXPORT_SQL)
