@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from entityframe.functions.names import entity_table_name
 from entityframe.operators import export, wide
 from entityframe.operators.entities import ENTITY, POS
+from entityframe.plans.clinical import SLICE_KEYS_SQL
 from entityframe.session import work_dir
 from entityframe.sources.tables import CLINICAL_TABLES, load_tables
 
@@ -92,3 +93,14 @@ def adhoc_sql(spark: SparkSession, folder: str, query: str = CLINICAL_ACTIVITY_O
     """Publish the wide records, then run SQL text over them."""
     publish_patient_tables(spark, folder, out)
     return run_sql(spark, query)
+
+
+# Per roster patient: the view name and the wide rows (the longest slice).
+PUBLISH_PATIENT_TABLES_SQL = f"""
+WITH roster AS (SELECT DISTINCT Id AS k FROM patients WHERE Id IS NOT NULL),
+slices AS ({SLICE_KEYS_SQL})
+SELECT k AS patient_id, 'patient_' || replace(replace(k, '-', '_'), ' ', '_') AS table_name,
+       CAST(max(n) AS BIGINT) AS row_count
+FROM (SELECT k, t, count(*) AS n FROM slices WHERE k IN (SELECT k FROM roster) GROUP BY k, t)
+GROUP BY k
+"""

@@ -67,3 +67,13 @@ def test_folder_export_counts_match_sql(spark, scratch):
     folder = data_dir("odd")
     assert_matches(files.patient_folder_export(spark, folder, scratch + "/folders"), folder,
                    files.PATIENT_FOLDER_EXPORT_SQL)
+
+
+def test_publish_and_prefix_match_sql(spark, scratch):
+    from entityframe.plans import files
+
+    folder = data_dir("odd")
+    assert_matches(catalog.publish_patient_tables(spark, folder, scratch + "/wide"), folder,
+                   catalog.PUBLISH_PATIENT_TABLES_SQL)
+    assert_matches(files.prefix_source_columns(spark, folder, scratch + "/prefixed"), folder,
+                   files.PREFIX_SOURCE_COLUMNS_SQL)
