@@ -213,12 +213,22 @@ def current_clean(spark: SparkSession, store: str, schema: T.StructType) -> Data
 
 # -- query battery -----------------------------------------------------------
 
+# Stored battery rows are partitioned by a hash bucket of the patient key, so
+# recomputing a batch's patients reads only the buckets they fall in.
+BATTERY_BUCKETS = 64
+
+
+def _bucket(c) -> F.Column:
+    return F.pmod(F.xxhash64(c.cast("string")), F.lit(BATTERY_BUCKETS)).cast("int")
+
+
 def query_battery(streams: Mapping[str, DataFrame], store: str, checkpoint: str) -> None:
     """Keep the battery's log current: each batch reruns it for the patients it touched.
 
-    Rows are stored per table and batch; a batch's touched patients are the
-    keys it carries. Their three outcomes are recomputed over their stored
-    rows only and upserted into the log.
+    Rows are stored per table, batch and patient-hash bucket; a batch's
+    touched patients are the keys it carries. Their three outcomes are
+    recomputed over their stored rows only (partition pruning skips other
+    buckets) and upserted into the log.
     """
     schemas = {t: df.select(*data_columns(df)).schema for t, df in streams.items()}
     keys = {t: key_of(df, t) for t, df in streams.items()}
@@ -230,14 +240,18 @@ def query_battery(streams: Mapping[str, DataFrame], store: str, checkpoint: str)
     def apply(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
         for t, schema in schemas.items():
-            write_batch(stamp_order(untag(batch, t, schema), bid), f"{store}/tables/{t}", bid)
+            rows = stamp_order(untag(batch, t, schema), bid).withColumn("_ef_bucket", _bucket(F.col(keys[t])))
+            rows.write.mode("overwrite").partitionBy("_ef_bucket").parquet(f"{store}/tables/{t}/{BATCH}={bid}")
         touched = batch.where(F.col(ENTITY).isNotNull()).select(ENTITY).distinct()
+        buckets = [r[0] for r in touched.select(_bucket(F.col(ENTITY))).distinct().collect()]
         tables = {}
         for t, schema in schemas.items():
             full = T.StructType(list(schema.fields) + [T.StructField(c, ty) for c, ty in
-                                (("_ef_file", T.StringType()), ("_ef_block", T.LongType()), ("_ef_row", T.LongType()))])
-            rows = read_log(spark, f"{store}/tables/{t}", full, bid).drop(BATCH)
-            tables[t] = rows.join(touched.withColumnRenamed(ENTITY, keys[t]), keys[t], "left_semi")
+                                (("_ef_file", T.StringType()), ("_ef_block", T.LongType()), ("_ef_row", T.LongType()),
+                                 ("_ef_bucket", T.IntegerType()))])
+            rows = read_log(spark, f"{store}/tables/{t}", full, bid).where(F.col("_ef_bucket").isin(buckets))
+            tables[t] = rows.drop(BATCH, "_ef_bucket").join(touched.withColumnRenamed(ENTITY, keys[t]), keys[t],
+                                                             "left_semi")
         outs = [battery.outcomes(q, tables) for q in battery.BATTERY]
         log = outs[0]
         for o in outs[1:]:
