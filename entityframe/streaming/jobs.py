@@ -214,15 +214,17 @@ def current_clean(spark: SparkSession, store: str, schema: T.StructType) -> Data
 # -- query battery -----------------------------------------------------------
 
 # Stored battery rows are partitioned by a hash bucket of the patient key, so
-# recomputing a batch's patients reads only the buckets they fall in.
-BATTERY_BUCKETS = 64
+# recomputing a batch's patients reads only the buckets they fall in. More
+# buckets prune more for small batches but write more folders per batch.
+BATTERY_BUCKETS = 16
 
 
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c.cast("string")), F.lit(BATTERY_BUCKETS)).cast("int")
+def _bucket(c, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(c.cast("string")), F.lit(buckets)).cast("int")
 
 
-def query_battery(streams: Mapping[str, DataFrame], store: str, checkpoint: str) -> None:
+def query_battery(streams: Mapping[str, DataFrame], store: str, checkpoint: str,
+                  buckets: int = BATTERY_BUCKETS) -> None:
     """Keep the battery's log current: each batch reruns it for the patients it touched.
 
     Rows are stored per table, batch and patient-hash bucket; a batch's
@@ -240,16 +242,16 @@ def query_battery(streams: Mapping[str, DataFrame], store: str, checkpoint: str)
     def apply(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
         for t, schema in schemas.items():
-            rows = stamp_order(untag(batch, t, schema), bid).withColumn("_ef_bucket", _bucket(F.col(keys[t])))
+            rows = stamp_order(untag(batch, t, schema), bid).withColumn("_ef_bucket", _bucket(F.col(keys[t]), buckets))
             rows.write.mode("overwrite").partitionBy("_ef_bucket").parquet(f"{store}/tables/{t}/{BATCH}={bid}")
         touched = batch.where(F.col(ENTITY).isNotNull()).select(ENTITY).distinct()
-        buckets = [r[0] for r in touched.select(_bucket(F.col(ENTITY))).distinct().collect()]
+        hit = [r[0] for r in touched.select(_bucket(F.col(ENTITY), buckets)).distinct().collect()]
         tables = {}
         for t, schema in schemas.items():
             full = T.StructType(list(schema.fields) + [T.StructField(c, ty) for c, ty in
                                 (("_ef_file", T.StringType()), ("_ef_block", T.LongType()), ("_ef_row", T.LongType()),
                                  ("_ef_bucket", T.IntegerType()))])
-            rows = read_log(spark, f"{store}/tables/{t}", full, bid).where(F.col("_ef_bucket").isin(buckets))
+            rows = read_log(spark, f"{store}/tables/{t}", full, bid).where(F.col("_ef_bucket").isin(hit))
             tables[t] = rows.drop(BATCH, "_ef_bucket").join(touched.withColumnRenamed(ENTITY, keys[t]), keys[t],
                                                              "left_semi")
         outs = [battery.outcomes(q, tables) for q in battery.BATTERY]
