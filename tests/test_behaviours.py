@@ -44,3 +44,14 @@ def test_literal_row_groups_count_only_procedures_beside_row_zero(spark):
     literal = summaries.healthcare_summary(tables, spread=False).collect()
     assert [tuple(r) for r in spread] == [("a", 10.5, 1.0, 3)]
     assert [tuple(r) for r in literal] == [("a", 10.5, 1.0, 1)]
+
+
+def test_text_search_ignores_pattern_case(spark):
+    from entityframe.plans import records
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    lower = records.text_search(spark, folder, pattern="%insulin%")
+    upper = records.text_search(spark, folder, pattern="%INSULIN%")
+    assert lower.count() > 0
+    assert lower.exceptAll(upper).count() == 0 and upper.exceptAll(lower).count() == 0
