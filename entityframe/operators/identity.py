@@ -4,11 +4,8 @@ Ids are linked when they share a value of any identity group (a non-null
 SSN, or the same non-null first name, last name and birth date), and
 components are the transitive closure of those links.
 
-Groups are never expanded into pairs: each id joins its groups, and labels
-propagate through them. Every round, a group takes the smallest label of its
-members and each id the smallest label of its groups (partial aggregation
-keeps a group holding a third of all ids cheap). Rounds repeat until no
-label changes; each round is checkpointed to cut the lineage.
+Groups are never expanded into pairs: each id links only to the smallest id
+of its group, so a group holding a third of all ids stays as many links.
 """
 
 from __future__ import annotations
@@ -18,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityframe.session import checkpoint_root
+from entityframe.operators.components import connected
+from entityframe.session import stored
 
 ID = "patient_id"
 
@@ -38,22 +36,13 @@ def memberships(df: DataFrame, key: str, groups: Sequence[Sequence[str]]) -> Dat
     return out.distinct()
 
 
-def components(df: DataFrame, key: str, groups: Sequence[Sequence[str]], max_rounds: int = 100) -> DataFrame:
+def components(df: DataFrame, key: str, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Per distinct id: the smallest id of its component and the component's size."""
-    checkpoint_root(df.sparkSession)
     nodes = df.where(F.col(key).isNotNull()).select(F.col(key).alias(ID)).distinct()
-    member = memberships(df, key, groups).checkpoint()
-    labels = nodes.select(ID, F.col(ID).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = member.join(labels, ID).groupBy("group").agg(F.min("label").alias("glabel"))
-        offered = member.join(group_min, "group").select(ID, F.col("glabel").alias("label"))
-        new = labels.unionByName(offered).groupBy(ID).agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), ID).where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(ID, F.col("label").alias("person_id"),
-                                               F.col("component_size").cast("bigint"))
+    member = stored(memberships(df, key, groups), "identity-groups")
+    first = member.groupBy("group").agg(F.min(ID).alias("b"))
+    found = connected(member.join(first, "group").select(F.col(ID).alias("a"), "b"))
+    labels = nodes.join(found.withColumnRenamed("node", ID), ID, "left").select(
+        ID, F.coalesce("component", ID).alias("person_id"))
+    sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "person_id").select(ID, "person_id", "component_size")

@@ -7,12 +7,11 @@ can read what another wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (runtime
 # broadcast choice, partition coalescing, skew-join splitting), UTC time, no
@@ -43,20 +42,14 @@ def build_session(app: str = "entityframe", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When it is unset, a local-mode session (one machine, so any local folder
-    is shared) gets a fresh folder of its own; on a cluster this fails, since
-    executors could not read each other's local folders.
+    Where it is unset, a folder in the SQL warehouse, which every executor
+    reaches as well, takes its place.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="entityframe-"))
-        root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -64,6 +57,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/entityframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a fresh work folder and read it back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
