@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import boilerplate, packing, quality
+from entityframe.session import work_dir
+from llm import boilerplate, contamination, lattice, neardup, packing, quality, warc
 from llm.common import table
 
 
@@ -32,6 +33,33 @@ def remove_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines_removed", "text")
 
 
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates and its number of links."""
+    return neardup.near_duplicates(table(spark, folder, "documents"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of near duplicates under its label."""
+    return lattice.near_vectors(table(spark, folder, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back and describe every record."""
+    path = work_dir(spark, "archive")
+    warc.write_archive(table(spark, folder, "pages"), path)
+    records = warc.read_archive(spark, path).select(
+        "page_id", F.octet_length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to")
+    originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(
+        F.max("own_bytes").alias("original_bytes"))
+    return records.join(originals, ["refers_to", "payload_digest"], "left").select(
+        "page_id", F.coalesce("own_bytes", "original_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the edits between them."""
+    return contamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 1,024 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer_ranks())
