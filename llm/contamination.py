@@ -28,101 +28,122 @@ SIGNS[:128] = [not chr(c).isalnum() for c in range(128)]
 
 # Sampled positions of an embedding, and the share of positions that agree where the most edits are allowed.
 SAMPLED, AGREEMENT = 3, 0.6
+# Steps per word that are walked. A walk takes two on average; past its end, all sequences would agree.
+WALKED = 1.7
 # Characters of benchmark text that are sent to the tasks at a time.
 ITEM_CHARS = 16_000_000
-# Words of documents that a task works on at a time.
-WORDS = 1 << 20
+# Words of documents, and candidate windows among them, that a task works on at a time.
+WORDS, WINDOWS = 1 << 20, 1 << 13
 
 
 def item_words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").lower().encode(), SIGNS)[0]
 
 
-def walk(windows: np.ndarray, seed: int) -> np.ndarray:
-    """CGK embeddings, three times as long as the rows of `windows`, which end in a blank."""
-    n, length = windows.shape
+def runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of two or three words, along the last axis."""
+    pairs = mix(words[..., :-1], words[..., 1:])
+    return pairs if size == 2 else mix(pairs[..., :-1], words[..., 2:])
+
+
+def walk(windows: np.ndarray, length: np.ndarray, seed: int) -> np.ndarray:
+    """CGK embeddings of rows of `length` words, step by step; the rest of a row is blank."""
+    n, width = windows.shape
     padded = np.hstack([windows, np.zeros((n, 1), np.uint64)])
-    at, rows, out = np.zeros(n, np.int64), np.arange(n), np.empty((n, 3 * length), np.uint64)
-    for step in range(3 * length):
-        out[:, step] = word = padded[rows, at]
+    at, rows, out = np.zeros(n, np.int64), np.arange(n), np.empty((int(WALKED * width) + 1, n), np.uint64)
+    for step in range(len(out)):
+        out[step] = word = padded[rows, at]
         at = np.minimum(at + (mix(word, seed * 100_003 + step) >> np.uint64(63)).astype(np.int64), length)
     return out
 
 
-def sample_keys(windows: np.ndarray, repeats: int) -> Iterator[np.ndarray]:
-    """Hashes of a few random positions of one embedding after another."""
+def sample_keys(windows: np.ndarray, length: np.ndarray, repeats: int) -> Iterator[np.ndarray]:
+    """Hashes of the length and a few random positions of one embedding after another."""
     for seed in range(repeats):
-        embedded = walk(windows, seed)
-        key = np.full(len(windows), seed, np.uint64)
-        for position in np.random.default_rng(seed).choice(embedded.shape[1], SAMPLED, replace=False):
-            key = mix(key, embedded[:, position])
+        embedded, key = walk(windows, length, seed), length.astype(np.uint64)
+        for share in np.random.default_rng(seed).random(SAMPLED):
+            key = mix(key, embedded[(share * WALKED * length).astype(np.int64), np.arange(len(key))])
         yield key
 
 
-def edits_within(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least edit distance of `item` to any part of each row, and where the best part ends."""
-    n, width = texts.shape
-    row = np.zeros((width + 1, n), np.int32)
-    for i, word in enumerate(item):
-        new = np.empty_like(row)
-        new[0] = i + 1
-        differs = (texts != word).T
-        for j in range(width):
-            new[j + 1] = np.minimum(np.minimum(row[j] + differs[j], row[j + 1] + 1), new[j] + 1)
-        row = new
-    return row.min(0), row.argmin(0)
+def edits_within(items: np.ndarray, length: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the least edit distance of an item to any part of a text, and where the best part ends."""
+    steps = np.arange(texts.shape[1] + 1)
+    row, out = np.zeros((len(items), len(steps)), np.int64), np.zeros((len(items), len(steps)), np.int64)
+    for i in range(items.shape[1]):
+        new = np.minimum(row + 1, i + 1 + steps)
+        new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (texts != items[:, i, None]))
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+        out[length == i + 1] = row[length == i + 1]
+    return out.min(1), out.argmin(1)
 
 
 class Items:
-    """Benchmark items by their number of words, ready to be looked up."""
+    """Benchmark items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], similarity: float, recall: float):
+        items = [(item, words) for item, words in items if len(words)]
         self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
-        self.by_length = defaultdict(list)
-        for item, words in items:
-            if len(words):
-                self.by_length[len(words)].append((item, words))
-        self.allowed = {n: int(n * (1 - similarity) + 1e-9) for n in self.by_length}
-        pairs = {n: np.unique(np.concatenate([mix(w[:-1], w[1:]) for _, w in same])) for n, same in self.by_length.items()}
-        self.pairs = np.unique(np.concatenate([*pairs.values(), np.zeros(0, np.uint64)]))
-        self.holds = {n: np.isin(self.pairs, own) for n, own in pairs.items()}
-        self.keys = {n: list(sample_keys(np.stack([w for _, w in same]), self.repeats)) for n, same in self.by_length.items()}
-
-    def starts(self, n: int, words: np.ndarray, hits: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Where windows of `n` words may match: an edit spoils two neighbouring pairs of words at most."""
-        if n == 1:
-            return np.flatnonzero(np.isin(words, [w[0] for _, w in self.by_length[1]]))
-        needed, own = n - 1 - 2 * self.allowed[n], hits[self.holds[n][pair]]
-        first, last = np.maximum(own[needed - 1:] - (n - 2), 0), own[:max(0, len(own) - needed + 1)]
-        near = first <= last
-        return np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.arange, first[near], last[near] + 1)]))
+        self.ids, self.length = [item for item, _ in items], np.array([len(w) for _, w in items], np.int64)
+        self.words = np.zeros((len(items), max(self.length, default=1)), np.uint64)
+        for row, (_, words) in zip(self.words, items):
+            row[:len(words)] = words
+        self.allowed = (self.length * (1 - similarity) + 1e-9).astype(np.int64)
+        self.keys = [defaultdict(list) for _ in range(self.repeats)]
+        for known, keys in zip(self.keys, sample_keys(self.words, self.length, self.repeats)):
+            for i, key in enumerate(keys.tolist()):
+                known[key].append(i)
+        self.runs = {}
+        for size in (2, 3):
+            own = {n: np.unique(runs(self.words[self.length == n][:, :n], size)) for n in np.unique(self.length).tolist()
+                   if n > 1 and self.run_size(n) == size}
+            every = np.unique(np.concatenate([*own.values(), np.zeros(1, np.uint64)]))
+            self.runs[size] = every, {n: np.isin(every, x) for n, x in own.items()}
+
+    def needed(self, n: int, size: int) -> int:
+        """Runs of `size` words that an item of `n` words keeps at least: an edit spoils `size` of them at most."""
+        return n - size + 1 - size * int(self.allowed[self.length == n][0])
+
+    def run_size(self, n: int) -> int:
+        return 3 if self.needed(n, 3) >= 3 else 2
+
+    def starts(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(n, where windows of n words may match)."""
+        if (self.length == 1).any():
+            yield 1, np.flatnonzero(np.isin(words, self.words[self.length == 1, 0]))
+        for size, (every, holds) in self.runs.items():
+            hashes = runs(words, size)
+            at = np.minimum(np.searchsorted(every, hashes), len(every) - 1)
+            hits = np.flatnonzero(every[at] == hashes)
+            for n, held in holds.items():
+                own, needed = hits[held[at[hits]]], self.needed(n, size)
+                first, last = np.maximum(own[needed - 1:] - (n - size), 0), own[:max(0, len(own) - needed + 1)]
+                near = first <= last
+                yield n, np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.arange, first[near], last[near] + 1)]))
 
     def search(self, words: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item, edits, first word, end) of matches; `end` is where each word's document ends."""
-        pairs = mix(words[:-1], words[1:])
-        at = np.searchsorted(self.pairs, pairs)
-        at[at == len(self.pairs)] = 0
-        hits = np.flatnonzero(self.pairs[at] == pairs) if len(self.pairs) else at[:0]
-        for n, same in self.by_length.items():
-            start = self.starts(n, words, hits, at[hits])
-            for part in np.array_split(start, len(start) // 20_000 + 1) if len(start) else ():
-                yield from self._verify(n, same, self.allowed[n], words, end, part)
-
-    def _verify(self, n, same, most, words, end, start):
-        take = start[:, None] + np.arange(-most, n + most)
-        inside = (take < end[start][:, None]) & (take >= 0)
-        inside[:, :most] &= end[np.maximum(take[:, :most], 0)] == end[start][:, None]
-        around = np.where(inside, words[np.clip(take, 0, len(words) - 1)], np.uint64(0))
-        met = np.zeros((len(start), len(same)), bool)
-        for window, item in zip(sample_keys(around[:, most:most + n], self.repeats), self.keys[n]):
-            met |= window[:, None] == item
-        for i, (item, own) in enumerate(same):
-            found = np.flatnonzero(met[:, i])
-            if len(found):
-                edits, last = edits_within(own, around[found])
-                for k in np.flatnonzero(edits <= most):
-                    stop = int(start[found[k]]) - most + int(last[k])
-                    yield item, int(edits[k]), max(stop - n, 0), stop
+        found = list(self.starts(words))
+        length = np.repeat([n for n, _ in found], [len(x) for _, x in found]).astype(np.int64)
+        start = np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
+        for i in range(0, len(start), WINDOWS):
+            yield from self._verify(words, end, start[i:i + WINDOWS], length[i:i + WINDOWS])
+
+    def _verify(self, words: np.ndarray, end: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        slack = int(self.allowed.max())
+        take = start[:, None] + np.arange(-slack, self.words.shape[1] + slack)
+        inside = np.clip(take, 0, len(words) - 1)
+        around = np.where((inside == take) & (end[inside] == end[start][:, None]), words[inside], np.uint64(0))
+        windows = np.where(np.arange(self.words.shape[1]) < length[:, None], around[:, slack:around.shape[1] - slack], np.uint64(0))
+        met = set()
+        for known, keys in zip(self.keys, sample_keys(windows, length, self.repeats)):
+            met.update((row, i) for row, key in enumerate(keys.tolist()) if key in known for i in known[key])
+        if met:
+            row, item = np.array(sorted(met)).T
+            edits, last = edits_within(self.words[item], self.length[item], around[row])
+            for k in np.flatnonzero(edits <= self.allowed[item]):
+                stop = int(start[row[k]]) - slack + int(last[k])
+                yield self.ids[item[k]], int(edits[k]), max(stop - int(self.length[item[k]]), 0), stop
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:

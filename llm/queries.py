@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityframe.session import work_dir
-from llm import boilerplate, contamination, lattice, neardup, packing, quality, warc
+from llm import boilerplate, contamination, lattice, neardup, packing, passages, quality, suffixes, surrogates, warc
 from llm.common import table
 
 
@@ -33,6 +33,23 @@ def remove_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines_removed", "text")
 
 
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that start earlier in the corpus."""
+    return suffixes.remove_repeated_strings(table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_items").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier document holds."""
+    return passages.remove_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_items").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def replace_personal_data(spark: SparkSession, folder: str, secret: str = "corpus") -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(table(spark, folder, "documents"), secret).select("doc_id", "text", "n_replaced")
+
+
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates and its number of links."""
     return neardup.near_duplicates(table(spark, folder, "documents"))

@@ -91,9 +91,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     magic = F.lit(struct.pack("<I", DICTIONARY_MAGIC))
     leading = F.substring("frame", 1, 4) == magic
     dictionaries = lines.where(leading).distinct().limit(2).collect()
-    if len(dictionaries) != 1:
-        raise ValueError(f"{path} has no dictionary or several; read archives of one dictionary at a time")
-    dictionary = bytes(dictionaries[0].frame)[8:]
+    if len(dictionaries) > 1:
+        raise ValueError(f"{path} has several dictionaries; read archives of one dictionary at a time")
+    dictionary = bytes(dictionaries[0].frame)[8:] if dictionaries else b""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
