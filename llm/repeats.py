@@ -97,8 +97,10 @@ def remove_repeats(docs: DataFrame, kind: Kind, within: bool,
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                         F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     every = stored(all_stretches(texts.select("doc", "text_key", "text"), kind), "stretches")
-    shared = every.groupBy("anchor").agg(F.count("*").alias("c"), F.min("content").alias("least"), F.max("content").alias("most")).where("c > 1")
-    shared = stored(every.join(shared.select("anchor", (F.col("least") < F.col("most")).alias("differ")), "anchor"), "shared-stretches")
+    anchors = every.groupBy("anchor").agg(F.count("*").alias("c"), F.min("content").alias("least"), F.max("content").alias("most")).where("c > 1")
+    # Stored first, so that the join can split the stretches of a very frequent anchor.
+    anchors = stored(anchors.select("anchor", (F.col("least") < F.col("most")).alias("differ")), "anchors")
+    shared = stored(every.join(anchors, "anchor"), "shared-stretches")
     contents = shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "text_key", "first")).alias("source"), F.first("n").alias("n"),
                                                        F.first("differ").alias("differ"))
     contents = stored(contents, "contents")
