@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType)

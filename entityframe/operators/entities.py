@@ -92,14 +92,14 @@ def number_rows(df: DataFrame, by: Sequence[str], out: str = POS) -> DataFrame:
     numbered = df.withColumn("_ef_rn", F.row_number().over(Window.partitionBy(*run).orderBy(ROW_COL)))
     return (
         numbered.join(offsets, on=run, how="inner")
-        .withColumn(out, (F.col("_ef_off") + F.col("_ef_rn") - F.lit(1)).cast("int"))
+        .withColumn(out, F.col("_ef_off") + F.col("_ef_rn") - F.lit(1))
         .drop("_ef_off", "_ef_rn")
     )
 
 
 def row_index(df: DataFrame, out: str = "row_index") -> DataFrame:
     """Add the row's 0-based position in the whole table (files in path order)."""
-    return number_rows(df, [], out).withColumn(out, F.col(out).cast("long"))
+    return number_rows(df, [], out)
 
 
 def positions(df: DataFrame, table: str, roster_ids: DataFrame | None = None,
@@ -114,7 +114,7 @@ def positions(df: DataFrame, table: str, roster_ids: DataFrame | None = None,
     if k is None:
         raise ValueError(f"table {table!r} has no entity key column")
     k = k.where(F.col(ENTITY).isNotNull())
-    out = number_rows(k, [ENTITY])
+    out = number_rows(k, [ENTITY]).withColumn(POS, F.col(POS).cast("int"))
     if roster_ids is not None:
         out = on_roster(out, roster_ids)
     return out
@@ -131,7 +131,7 @@ def entity_slice(df: DataFrame, table: str, entity_id: str, roster_table: str =
         raise ValueError(f"table {table!r} has no entity key column")
     rows = df.where(F.col(key) == F.lit(entity_id))
     cols = data_columns(df)
-    return number_rows(rows, [], POS).select(*cols, POS)
+    return number_rows(rows, [], POS).select(*cols, F.col(POS).cast("int"))
 
 
 def key_counts(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> DataFrame:

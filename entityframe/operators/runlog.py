@@ -10,6 +10,7 @@ per-run groups; nothing collects a run's rows in one place.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -137,25 +138,37 @@ def slowest_patients(log: DataFrame, keep: int = 10) -> DataFrame:
                          F.col("total_seconds").cast("double"), "all_succeeded")
 
 
+class _Number(str):
+    """A JSON number as written."""
+
+
+def _json_text(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+def json_fields(text: str) -> list[tuple[str, str | None]]:
+    """The top-level fields of a JSON object and their values as text; none if `text` is anything else."""
+    try:
+        found = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=lambda name: json.loads(""))
+    except ValueError:
+        return []
+    return [(k, v if v is None or isinstance(v, str) else _json_text(v)) for k, v in found.items()] if isinstance(found, dict) else []
+
+
 def result_values(log: DataFrame) -> DataFrame:
     """One row per top-level field of each successful query's JSON result.
 
     Strings lose their quotes, JSON null is null, and numbers keep their text
-    as written (`20310.00` stays so): the JSON parser would normalise them,
-    so their raw text is taken from the document by key.
+    as written (`20310.00` stays so), which Spark's own JSON functions would
+    normalise. Results that aren't valid JSON objects give no rows.
     """
+    fields = F.pandas_udf(lambda texts: texts.map(json_fields), "array<struct<field: string, value: string>>")
     ok = log.where(F.col("success") & F.col("result").isNotNull())
-    parsed = ok.select("run_id", "patient_id", "query_name", "result",
-                       F.from_json("result", "map<string,string>").alias("_ef_m"))
-    fields = parsed.select("run_id", "patient_id", "query_name", "result",
-                           F.explode("_ef_m").alias("field", "_ef_v"))
-    raw = F.expr(
-        "regexp_extract(result, concat('\"\\\\Q', field, '\\\\E\"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)'), 1)"
-    )
-    return fields.select(
-        "run_id", "patient_id", "query_name", "field",
-        F.when(raw != F.lit(""), raw).otherwise(F.col("_ef_v")).alias("value"),
-    )
+    return ok.select("run_id", "patient_id", "query_name", F.inline(fields("result")))
 
 
 def patient_history(log: DataFrame) -> DataFrame:

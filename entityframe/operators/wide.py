@@ -141,7 +141,7 @@ def merged_blocks(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TA
     for p in parts[1:]:
         union = union.unionByName(p)
     # All tables are numbered in one pass: positions count per (entity, table).
-    union = number_rows(union, [ENTITY, "_ef_t"])
+    union = number_rows(union, [ENTITY, "_ef_t"]).withColumn(POS, F.col(POS).cast("int"))
     blocks = [layout.block(i) for i in range(len(layout.tables))]
     merged = union.groupBy(ENTITY, POS).agg(*[F.first(b, ignorenulls=True).alias(b) for b in blocks])
     mask = presence(tables, roster(tables, roster_table), layout, roster_table)

@@ -30,7 +30,7 @@ def publish(spark: SparkSession, records: DataFrame, path: str, table: str = WID
     """Save wide records as a bucketed catalog table; one row per patient.
 
     Returns (patient_id, table_name, row_count). Fails, naming both, when
-    two ids map to the same SQL table name.
+    two ids map to one SQL table name; names that differ only in case are one.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (records.write.mode("overwrite").bucketBy(buckets, ENTITY).sortBy(ENTITY, POS)
@@ -38,7 +38,7 @@ def publish(spark: SparkSession, records: DataFrame, path: str, table: str = WID
     stored = spark.table(table)
     per = stored.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("row_count"))
     per = per.select(ENTITY, export.entity_table(F.col(ENTITY)).alias("table_name"), F.col("row_count").cast("bigint"))
-    clashes = (per.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(ENTITY)).alias("ids"))
+    clashes = (per.groupBy(F.lower("table_name").alias("table_name")).agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(ENTITY)).alias("ids"))
                .where(F.col("n") > 1).limit(1).collect())
     if clashes:
         ids = clashes[0]["ids"]
@@ -53,7 +53,7 @@ def entity_view(spark: SparkSession, entity_id: str, table: str = WIDE_TABLE) ->
     """
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     name = entity_table_name(entity_id)
-    spark.table(table).where(F.col(ENTITY) == F.lit(entity_id)).createOrReplaceTempView(name)
+    spark.table(table).where(F.col(ENTITY) == F.lit(entity_id)).createOrReplaceTempView("`" + name.replace("`", "``") + "`")
     return name
 
 

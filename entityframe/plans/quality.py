@@ -307,3 +307,29 @@ DEDUPE_SOURCE_ROWS_SQL = " UNION ALL ".join(
     f"CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS removed_rows"
     for t in SOURCE_TABLES
 )
+
+
+def encounter_costs_per_payer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer: encounters, claim cost and payer coverage, exact to the cent.
+
+    Encounters are totalled per payer id first, so the join sees one row per
+    payer; ids that `payers` lacks keep their totals under a null name.
+    """
+    money = "decimal(38,2)"
+    totals = load_table(spark, folder, "encounters").groupBy(F.col("PAYER").alias("payer_id")).agg(
+        F.count("*").alias("encounters"), *[F.sum(cents(F.col(c))).cast(money).alias(c) for c in ("TOTAL_CLAIM_COST", "PAYER_COVERAGE")])
+    names = load_table(spark, folder, "payers").select(F.col("Id").alias("payer_id"), F.col("NAME").alias("payer_name"))
+    zero = lambda c, t: F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t)
+    return names.join(totals, "payer_id", "full").select(
+        "payer_id", "payer_name", zero("encounters", "bigint").alias("encounters"),
+        zero("TOTAL_CLAIM_COST", money).alias("total_claim_cost"), zero("PAYER_COVERAGE", money).alias("payer_coverage"))
+
+
+ENCOUNTER_COSTS_PER_PAYER_SQL = """
+SELECT payer_id, any_value(NAME) AS payer_name, count(e.PAYER) AS encounters,
+       CAST(coalesce(sum(CAST(round(TOTAL_CLAIM_COST, 2) AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS total_claim_cost,
+       CAST(coalesce(sum(CAST(round(PAYER_COVERAGE, 2) AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS payer_coverage
+FROM (SELECT Id AS payer_id FROM payers UNION SELECT PAYER FROM encounters) ids
+LEFT JOIN payers ON payers.Id = payer_id LEFT JOIN encounters e ON e.PAYER = payer_id
+GROUP BY payer_id
+"""

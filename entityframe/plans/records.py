@@ -138,9 +138,9 @@ def patient_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_search(spark: SparkSession, folder: str, table: str = "medications",
                 column: str = "DESCRIPTION", pattern: str = "%insulin%") -> DataFrame:
-    """Rows whose text column matches a LIKE pattern, ignoring letter case."""
+    """Rows whose text column matches a LIKE pattern, ignoring letter case; a backslash stands for itself."""
     df = load_tables(spark, folder, [table])[table]
-    return df.where(F.col(column).ilike(pattern)).select(*data_columns(df))
+    return df.where(F.col(column).ilike(pattern.replace("\\", "\\\\"))).select(*data_columns(df))
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, on whatever file system holds it; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(s.getPath().getName() for s in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p))
+
+
 def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
     """Run independent Spark actions (one per table, say) from a few driver threads.
 

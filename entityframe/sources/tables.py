@@ -60,13 +60,23 @@ def order_columns() -> list[Column]:
     return [F.col(c) for c in ORDER_COLS]
 
 
+def file_order(path: Column) -> Column:
+    """A file's path, with the number of a `part-` file padded so that paths sort as numbers do.
+
+    Spark writes five digits at least, and more from the 100,000th part on.
+    """
+    number = F.regexp_extract(path, r"/part-([0-9]+)[^/]*$", 1)
+    padded = F.concat(F.lit("/part-"), F.lpad(number, 12, "0"), F.regexp_extract(path, r"/part-[0-9]+([^/]*)$", 1))
+    return F.when(number != "", F.concat(F.regexp_extract(path, r"^(.*)/part-[0-9]+[^/]*$", 1), padded)).otherwise(path)
+
+
 def read_parquet_table(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read a Parquet table (file or folder) with its file row order columns."""
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.parquet(*paths)
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias(FILE_COL),
+        file_order(F.col("_metadata.file_path")).alias(FILE_COL),
         F.expr(f"_metadata.row_index DIV {BLOCK_ROWS}").alias(BLOCK_COL),
         F.col("_metadata.row_index").alias(ROW_COL),
     )

@@ -30,6 +30,7 @@ CASES = [
     (quality.claims_totals_per_patient, quality.CLAIMS_TOTALS_PER_PATIENT_SQL),
     (quality.roster_duplicates, quality.ROSTER_DUPLICATES_SQL),
     (quality.battery_readiness, quality.BATTERY_READINESS_SQL),
+    (quality.encounter_costs_per_payer, quality.ENCOUNTER_COSTS_PER_PAYER_SQL),
     (quality.payer_periods_per_patient, quality.PAYER_PERIODS_PER_PATIENT_SQL),
 ]
 
