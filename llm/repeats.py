@@ -48,18 +48,27 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - size)], x[width - size:]) if size < width else x
 
 
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest hash is among every `width` consecutive ones."""
+    out = []
+    for begin in range(0, len(hashes) - width + 1, BLOCK):
+        part = hashes[begin:begin + BLOCK + width - 1]
+        rank = part & ~LOW_BITS | np.arange(len(part), dtype=np.uint64)
+        out.append((sliding_least(rank, width) & LOW_BITS).astype(np.int64) + begin)
+    return np.concatenate(out)
+
+
 def stretches(items: np.ndarray, kind: Kind) -> np.ndarray:
     """Columns anchor hash, content hash, first window and number of windows, as 64-bit numbers."""
     out = []
     for begin in range(0, len(items) - kind.window + 1, BLOCK):
         part = items[begin:begin + BLOCK + kind.window - 1]
         anchors, windows = run_hashes(part, kind.anchor), run_hashes(part, kind.window)
-        rank = anchors & ~LOW_BITS | np.arange(len(anchors), dtype=np.uint64)
-        at = sliding_least(rank, kind.window - kind.anchor + 1) & LOW_BITS
+        at = least_places(anchors, kind.window - kind.anchor + 1)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         n = np.diff(np.append(first, len(at)))
         content = mix(mix(windows[first], windows[first + n - 1]), n.astype(np.uint64))
-        out.append(np.stack([anchors[at[first].astype(np.int64)].view(np.int64), content.view(np.int64), first + begin, n]))
+        out.append(np.stack([anchors[at[first]].view(np.int64), content.view(np.int64), first + begin, n]))
     return np.concatenate(out, axis=1) if out else np.zeros((4, 0), np.int64)
 
 

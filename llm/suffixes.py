@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from llm.common import consecutive, mix, run_hashes
-from llm.repeats import Kind, remove_repeats, with_text
+from llm.common import BYTE_CODES, consecutive, mix, powers, run_hashes
+from llm.repeats import Kind, least_places, remove_repeats, with_text
 
-# Bytes of text that are sorted together at least, where there are as many.
-BATCH = 1 << 18
+# Bytes of text that are sorted together at least, where there are as many, and suffixes compared at a time.
+BATCH, CHUNK = 1 << 20, 1 << 14
 
 
 def suffix_array(symbols: Sequence[int]) -> list[int]:
@@ -74,49 +74,56 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
 
 
 def equal_windows(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """For each text, a number for every window of `width` bytes; equal windows have equal numbers."""
-    joined = b"\x00".join(texts)
-    data = np.frombuffer(joined, np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    starts = ends - [len(t) + 1 for t in texts]
-    symbols = data.astype(np.int64) + 2
-    symbols[ends[:-1] - 1] = 1
-    order = np.array(suffix_array([*symbols.tolist(), 0]))[1:]
-    room = np.repeat(ends - 1, np.diff(np.append(starts, len(data)))) - np.arange(len(data))
-    order = order[room[order] >= width]
-    views = np.lib.stride_tricks.sliding_window_view(data, width)
-    number = np.zeros(len(data), np.int64)
-    for i in range(0, len(order) - 1, 1 << 16):
-        part = order[i:i + (1 << 16) + 1]
-        number[part[1:]] = (views[part[1:]] != views[part[:-1]]).any(1)
-    number[order] = np.cumsum(number[order])
-    return [number[s:s + max(0, len(t) - width + 1)] for s, t in zip(starts, texts)]
-
-
-def repeated_windows(rows: list[tuple], width: int) -> Iterator[tuple[int, int, int]]:
+    """For each text, a number for every window of `width` bytes; equal windows have equal numbers.
+
+    Only some suffixes are sorted. Each window points to one, which starts at the short run of bytes with the
+    smallest hash in the window's first half. Equal windows point to the same place within them, so they are
+    equal before it and their suffixes agree from there to the window's end, which puts these next to each other.
+    """
+    half, gram = max(1, width // 2), max(1, width // 8)
+    block = half + gram
+    data = np.frombuffer(b"".join(texts) + bytes(2 * (width + block)), np.uint8)
+    target = least_places(run_hashes(BYTE_CODES[data], gram), half)
+    starts = np.unique(target[:len(data) - width - block])
+    # The bytes of a block decide how far the next sorted suffix is, so blocks serve as symbols.
+    symbols = np.unique(np.lib.stride_tricks.sliding_window_view(data, block)[starts].view(f"S{block}").ravel(), return_inverse=True)[1]
+    order = np.array(suffix_array([*(symbols + 1).tolist(), 0]))[1:]
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    views, agree = np.lib.stride_tricks.sliding_window_view(data, width), np.zeros(len(order), np.int64)
+    for i in range(1, len(order), CHUNK):
+        part = order[i - 1:i + CHUNK]
+        differ = np.ones((len(part) - 1, width + 1), bool)
+        differ[:, :width] = views[starts[part[1:]]] != views[starts[part[:-1]]]
+        agree[i:i + CHUNK] = differ.argmax(1)
+    # For each number of bytes before the suffix, the class of suffixes that agree on the rest of the window.
+    windows = np.arange(len(data) - 2 * (width + block))
+    before = target[windows] - windows
+    suffix = rank[np.searchsorted(starts, target[windows])]
+    kind = np.empty(len(windows), np.int64)
+    by_distance = np.argsort(before.astype(np.int16 if half < 1 << 15 else np.int64), kind="stable")
+    edges = np.searchsorted(before[by_distance], np.arange(half + 1))
+    for d in range(half):
+        own = by_distance[edges[d]:edges[d + 1]]
+        kind[own] = np.cumsum(agree < width - d)[suffix[own]] * half + d
+    up, down = powers(len(data) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * up[:-1], dtype=np.uint64)])
+    number = mix((sums[target[windows]] - sums[windows]) * down[windows], kind.astype(np.uint64))
+    ends = np.cumsum([len(t) for t in texts])
+    return [number[e - len(t):max(e - len(t), e - width + 1)] for e, t in zip(ends.tolist(), texts)]
+
+
+def repeated_windows(rows: list[tuple], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, content, window) that start earlier too, of rows (anchor, doc, text_key, content, first, n, text)."""
-    # Text that no window with a second hash like its own covers can't repeat and stays out of the array.
-    hashes = [run_hashes(mix(np.frombuffer(r[6], np.uint8).astype(np.uint64)), width) for r in rows]
-    every, count = np.unique(np.concatenate(hashes), return_counts=True)
-    several, runs = every[count > 1], defaultdict(list)
-    for i, own in enumerate(hashes):
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], np.isin(own, several), [False]]).astype(np.int8)))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            runs[rows[i][6][a:b + width - 1]].append((i, a))
-    if not runs:
-        return
-    number, row, window = [], [], []
-    for own, places in zip(equal_windows(list(runs), width), runs.values()):
-        for i, a in places:
-            number.append(own)
-            row.append(np.full(len(own), i))
-            window.append(a + np.arange(len(own)))
-    number, row, window = map(np.concatenate, (number, row, window))
+    numbers = equal_windows([r[6] for r in rows], width)
+    sizes = [len(n) for n in numbers]
+    number, row = np.concatenate(numbers), np.repeat(np.arange(len(rows)), sizes)
+    window = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     doc, key, first = (np.array([r[c] for r in rows])[row] for c in (1, 2, 4))
     order = np.lexsort((first + window, key, doc, number))
     later = order[1:][number[order[1:]] == number[order[:-1]]]
-    for i, w in zip(row[later].tolist(), window[later].tolist()):
-        yield rows[i][0], rows[i][3], w
+    anchor, content = (np.array([r[c] for r in rows])[row[later]] for c in (0, 3))
+    return anchor, content, window[later]
 
 
 def sorted_stretches(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataFrame:
@@ -126,7 +133,7 @@ def sorted_stretches(texts: DataFrame, stretches: DataFrame, kind: Kind) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*repeated_windows(rows, kind.window))) or [[]] * 3
+            columns = repeated_windows(rows, kind.window)
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "content", "window"])
 
         rows, size = [], 0

@@ -3,7 +3,7 @@ import random
 import re
 
 from llm.passages import remove_repeated_passages
-from llm.suffixes import remove_repeated_strings, suffix_array
+from llm.suffixes import equal_windows, remove_repeated_strings, suffix_array
 
 
 def test_suffix_array_is_sorted():
@@ -16,6 +16,22 @@ def test_suffix_array_is_sorted():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_windows_have_equal_numbers_when_equal():
+    rng = random.Random(2)
+    for _ in range(200):
+        signs, width = rng.choice([1, 2, 3, 60]), rng.choice([1, 2, 5, 9, 40])
+        base, texts = [rng.randrange(signs) for _ in range(90)], []
+        for _ in range(rng.randint(1, 8)):
+            text = base[rng.randint(0, 40):rng.randint(50, 90)]
+            text[rng.randrange(len(text))] = rng.randrange(signs)
+            texts.append(bytes(text))
+        numbers = [n.tolist() for n in equal_windows(texts, width)]
+        windows = [[t[i:i + width] for i in range(len(t) - width + 1)] for t in texts]
+        assert [len(n) for n in numbers] == [len(w) for w in windows]
+        pairs = {(w, n) for ws, ns in zip(windows, numbers) for w, n in zip(ws, ns)}
+        assert len(pairs) == len({w for w, _ in pairs}) == len({n for _, n in pairs})
+
+
 def brute(docs, width, words, within):
     seen, out = set(), {}
     for doc, text in sorted(docs, key=lambda d: d[0]):
