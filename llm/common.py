@@ -43,16 +43,30 @@ def mix(a: np.ndarray, b: np.ndarray | int = 0) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+def running_sums(items: np.ndarray) -> np.ndarray:
+    """Sums of the items before each place, each item times the power of its place."""
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * powers(len(items))[0], out=sums[1:])
+    return sums
+
+
+def stretch_sums(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A number for the items from each start to its end, wherever they stand; `mix` makes a hash of it."""
+    return (sums[end] - sums[start]) * powers(len(sums))[1][start]
+
+
+def every_run(sums: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of `length` consecutive items."""
+    return mix((sums[length:] - sums[:-length]) * powers(len(sums))[1][:-length])
+
+
 def word_hashes(text: bytes, blanks: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every word's hash, first byte and end; words lie between `blanks`, by default as `WORD` matches them."""
     data = np.frombuffer(text, np.uint8)
     blank = blanks[np.concatenate([[256], data, [257]])]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     start, end = edges[::2], edges[1::2]
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * up[:-1], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start], (end - start).astype(np.uint64)), start, end
+    return mix(stretch_sums(running_sums(BYTE_CODES[data]), start, end), (end - start).astype(np.uint64)), start, end
 
 
 def run_hashes(items: np.ndarray, length: int) -> np.ndarray:

@@ -10,21 +10,21 @@ keeps it.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entityframe.session import stored
-from llm.common import run_hashes
+from llm.common import every_run, running_sums
 from llm.repeats import Kind, remove_repeats, with_text
 
 
 def branching_edges(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataFrame:
     """The windows of differing stretches that a document with a smaller id holds."""
-    def hashes(_: bytes, items: np.ndarray, first: int, n: int) -> bytes:
-        return run_hashes(items[first:first + n + kind.window - 1], kind.window).astype(">u8").tobytes()
+    def hashes(data: bytes, places: list[tuple[int, int]]) -> list[bytes]:
+        edges = every_run(running_sums(kind.items(data)), kind.window).astype(">u8")
+        return [edges[first:first + n].tobytes() for first, n in places]
 
-    paths = with_text(texts, stretches, kind, hashes, "edges")
+    paths = with_text(texts, stretches, hashes, "edges")
     edges = stored(paths.select("doc", "anchor", "content", F.posexplode(F.expr(
         "transform(sequence(0, int(n) - 1), i -> substring(edges, i * 8 + 1, 8))")).alias("window", "edge")), "edges")
     first = edges.groupBy("edge").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityframe.session import stored
-from llm.common import BYTE_CODES, mix, run_hashes, word_hashes
+from entityframe.session import stored, stored_meanwhile
+from llm.common import BYTE_CODES, every_run, mix, running_sums, stretch_sums, word_hashes
 
 # Windows whose anchors are chosen together; positions within fit the low bits of an anchor's rank.
 BLOCK, LOW_BITS = 1 << 20, np.uint64((1 << 24) - 1)
@@ -63,16 +63,17 @@ def stretches(items: np.ndarray, kind: Kind) -> np.ndarray:
     out = []
     for begin in range(0, len(items) - kind.window + 1, BLOCK):
         part = items[begin:begin + BLOCK + kind.window - 1]
-        anchors, windows = run_hashes(part, kind.anchor), run_hashes(part, kind.window)
+        sums = running_sums(part)
+        anchors = every_run(sums, kind.anchor)
         at = least_places(anchors, kind.window - kind.anchor + 1)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         n = np.diff(np.append(first, len(at)))
-        content = mix(mix(windows[first], windows[first + n - 1]), n.astype(np.uint64))
+        content = mix(stretch_sums(sums, first, first + n + kind.window - 1), n.astype(np.uint64))
         out.append(np.stack([anchors[at[first]].view(np.int64), content.view(np.int64), first + begin, n]))
     return np.concatenate(out, axis=1) if out else np.zeros((4, 0), np.int64)
 
 
-ROW = "doc long, text_key long"
+ROW = "doc long, text_key int"
 STRETCH = f"{ROW}, anchor long, content long, first long, n long"
 
 
@@ -104,18 +105,17 @@ def remove_repeats(docs: DataFrame, kind: Kind, within: bool,
     treated alike and aren't repeats of each other.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    every = stored(all_stretches(texts.select("doc", "text_key", "text"), kind), "stretches")
-    anchors = every.groupBy("anchor").agg(F.count("*").alias("c"), F.min("content").alias("least"), F.max("content").alias("most")).where("c > 1")
-    # Stored first, so that the join can split the stretches of a very frequent anchor.
-    anchors = stored(anchors.select("anchor", (F.col("least") < F.col("most")).alias("differ")), "anchors")
-    shared = stored(every.join(anchors, "anchor"), "shared-stretches")
-    contents = shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "text_key", "first")).alias("source"), F.first("n").alias("n"),
-                                                       F.first("differ").alias("differ"))
-    contents = stored(contents, "contents")
-    partly = compare(texts.select("doc", "text_key", "text"), contents.where("differ").select("anchor", "content", "n", "source.*"), kind)
+                        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.hash("text"))
+    with stored_meanwhile(all_stretches(texts.select("doc", "text_key", "text"), kind), "stretches") as every:
+        # Stored first, so that the join can split the stretches of a very frequent anchor.
+        anchors = stored(every.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor"), "anchors")
+        shared = stored(every.join(anchors, "anchor"), "shared-stretches")
+    contents = stored(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "text_key", "first")).alias("source"), F.first("n").alias("n")),
+                      "contents")
+    differing = contents.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor")
+    partly = compare(texts.select("doc", "text_key", "text"), contents.join(differing, "anchor").select("anchor", "content", "n", "source.*"), kind)
     partly = partly.groupBy("anchor", "content").agg(F.collect_set("window").alias("windows"))
-    known = contents.select("anchor", "content", "source").join(partly, ["anchor", "content"], "left")
+    known = stored(contents.select("anchor", "content", "source").join(partly, ["anchor", "content"], "left"), "known")
     own = F.struct("doc", "text_key", "first")
     earlier = (F.col("source") < own) if within else (F.col("source.doc") < F.col("doc"))
     covered = (shared.join(known, ["anchor", "content"])
@@ -149,19 +149,19 @@ def remove_repeats(docs: DataFrame, kind: Kind, within: bool,
         cut, "doc_id long, n_items long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
-def with_text(texts: DataFrame, wanted: DataFrame, kind: Kind, cut: Callable[[bytes, np.ndarray, int, int], bytes], name: str) -> DataFrame:
-    """The stretches of `wanted`, each with a binary column `name` that `cut` makes of the text, its items, first window and count."""
+def with_text(texts: DataFrame, wanted: DataFrame, cut: Callable[[bytes, list[tuple[int, int]]], list[bytes]], name: str) -> DataFrame:
+    """The stretches of `wanted`, each with a binary column `name` that `cut` makes of a text and its (first, n)."""
     lists = wanted.groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "content", "first", "n")).alias("s"))
     schema = f"{STRETCH}, {name} binary"
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.int64()] * 6 + [pa.binary()]
+    types = [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (part for batch in batches for part in (batch.slice(i, 256) for i in range(0, len(batch), 256))):
+            rows = []
             for doc, key, text, own in zip(*(c.to_pylist() for c in b.columns)):
-                data = text.encode()
-                items = kind.items(data)
-                rows = [(doc, key, s["anchor"], s["content"], s["first"], s["n"], cut(data, items, s["first"], s["n"])) for s in own]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                parts = cut(text.encode(), [(s["first"], s["n"]) for s in own])
+                rows += [(doc, key, *s.values(), part) for s, part in zip(own, parts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return texts.join(lists, ["doc", "text_key"]).dropDuplicates(["doc", "text_key"]).select("doc", "text_key", "text", "s").mapInArrow(run, schema)

@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from llm.common import BYTE_CODES, consecutive, mix, powers, run_hashes
+from llm.common import BYTE_CODES, consecutive, every_run, mix, running_sums, stretch_sums
 from llm.repeats import Kind, least_places, remove_repeats, with_text
 
-# Bytes of text that are sorted together at least, where there are as many, and suffixes compared at a time.
-BATCH, CHUNK = 1 << 20, 1 << 14
+# Bytes of text that are sorted together at least, where there are as many, and bytes worked on at a time.
+BATCH, CHUNK = 1 << 19, 1 << 18
 
 
 def suffix_array(symbols: Sequence[int]) -> list[int]:
@@ -81,55 +81,56 @@ def equal_windows(texts: list[bytes], width: int) -> list[np.ndarray]:
     equal before it and their suffixes agree from there to the window's end, which puts these next to each other.
     """
     half, gram = max(1, width // 2), max(1, width // 8)
-    block = half + gram
+    block, size = half + gram, sum(map(len, texts))
     data = np.frombuffer(b"".join(texts) + bytes(2 * (width + block)), np.uint8)
-    target = least_places(run_hashes(BYTE_CODES[data], gram), half)
-    starts = np.unique(target[:len(data) - width - block])
+    before = np.empty(size + width, np.int32)
+    for i in range(0, len(before), CHUNK):
+        sums = running_sums(BYTE_CODES[data[i:i + min(CHUNK, len(before) - i) + block - 2]])
+        least = least_places(every_run(sums, gram), half)
+        before[i:i + CHUNK] = least - np.arange(len(least))
+    starts = np.unique(np.arange(len(before)) + before)
     # The bytes of a block decide how far the next sorted suffix is, so blocks serve as symbols.
-    symbols = np.unique(np.lib.stride_tricks.sliding_window_view(data, block)[starts].view(f"S{block}").ravel(), return_inverse=True)[1]
-    order = np.array(suffix_array([*(symbols + 1).tolist(), 0]))[1:]
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    views, agree = np.lib.stride_tricks.sliding_window_view(data, width), np.zeros(len(order), np.int64)
-    for i in range(1, len(order), CHUNK):
-        part = order[i - 1:i + CHUNK]
+    blocks = np.lib.stride_tricks.sliding_window_view(data, block)[starts].view(f"S{block}").ravel()
+    order = np.array(suffix_array([*(np.unique(blocks, return_inverse=True)[1] + 1).tolist(), 0]))[1:]
+    views, agree = np.lib.stride_tricks.sliding_window_view(data, width), np.zeros(len(order), np.int32)
+    for i in range(1, len(order), CHUNK >> 4):
+        part = order[i - 1:i + (CHUNK >> 4)]
         differ = np.ones((len(part) - 1, width + 1), bool)
         differ[:, :width] = views[starts[part[1:]]] != views[starts[part[:-1]]]
-        agree[i:i + CHUNK] = differ.argmax(1)
-    # For each number of bytes before the suffix, the class of suffixes that agree on the rest of the window.
-    windows = np.arange(len(data) - 2 * (width + block))
-    before = target[windows] - windows
-    suffix = rank[np.searchsorted(starts, target[windows])]
-    kind = np.empty(len(windows), np.int64)
-    by_distance = np.argsort(before.astype(np.int16 if half < 1 << 15 else np.int64), kind="stable")
-    edges = np.searchsorted(before[by_distance], np.arange(half + 1))
+        agree[i:i + (CHUNK >> 4)] = differ.argmax(1)
+    # For each number of bytes before a suffix, the class of suffixes that agree on the rest of the window.
+    kinds = np.empty((half, len(order)), np.int32)
     for d in range(half):
-        own = by_distance[edges[d]:edges[d + 1]]
-        kind[own] = np.cumsum(agree < width - d)[suffix[own]] * half + d
-    up, down = powers(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * up[:-1], dtype=np.uint64)])
-    number = mix((sums[target[windows]] - sums[windows]) * down[windows], kind.astype(np.uint64))
+        kinds[d, order] = np.cumsum(agree < width - d)
+    number = np.empty(size, np.uint64)
+    for i in range(0, size, CHUNK):
+        own = before[i:min(i + CHUNK, size)]
+        at = np.arange(len(own))
+        lead = stretch_sums(running_sums(BYTE_CODES[data[i:i + len(own) + half]]), at, at + own)
+        kind = kinds[own, np.searchsorted(starts, i + at + own)].astype(np.uint64)
+        number[i:i + CHUNK] = mix(lead, kind * np.uint64(half) + own.astype(np.uint64))
     ends = np.cumsum([len(t) for t in texts])
     return [number[e - len(t):max(e - len(t), e - width + 1)] for e, t in zip(ends.tolist(), texts)]
 
 
 def repeated_windows(rows: list[tuple], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, content, window) that start earlier too, of rows (anchor, doc, text_key, content, first, n, text)."""
+    rows = sorted(rows, key=lambda r: (r[1], r[2], r[4]))
     numbers = equal_windows([r[6] for r in rows], width)
-    sizes = [len(n) for n in numbers]
-    number, row = np.concatenate(numbers), np.repeat(np.arange(len(rows)), sizes)
-    window = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    doc, key, first = (np.array([r[c] for r in rows])[row] for c in (1, 2, 4))
-    order = np.lexsort((first + window, key, doc, number))
-    later = order[1:][number[order[1:]] == number[order[:-1]]]
-    anchor, content = (np.array([r[c] for r in rows])[row[later]] for c in (0, 3))
-    return anchor, content, window[later]
+    ends = np.cumsum([len(n) for n in numbers])
+    number = np.concatenate(numbers)
+    order = np.argsort(number, kind="stable")
+    number = number[order]
+    later = order[1:][number[1:] == number[:-1]]
+    row = np.searchsorted(ends, later, "right")
+    anchor, content, n = (np.array([r[c] for r in rows])[row] for c in (0, 3, 5))
+    return anchor, content, later - ends[row] + n
 
 
 def sorted_stretches(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataFrame:
     """The windows of differing stretches that start earlier too; one task sorts all stretches of an anchor."""
-    def cut(data: bytes, _: np.ndarray, first: int, n: int) -> bytes:
-        return data[first:first + n + kind.window - 1]
+    def cut(data: bytes, places: list[tuple[int, int]]) -> list[bytes]:
+        return [data[first:first + n + kind.window - 1] for first, n in places]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: list[tuple]) -> pa.RecordBatch:
@@ -146,7 +147,7 @@ def sorted_stretches(texts: DataFrame, stretches: DataFrame, kind: Kind) -> Data
         if rows:
             yield found(rows)
 
-    parts = with_text(texts, stretches, kind, cut, "part").select("anchor", "doc", "text_key", "content", "first", "n", "part")
+    parts = with_text(texts, stretches, cut, "part").select("anchor", "doc", "text_key", "content", "first", "n", "part")
     return parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, content long, window long")
 
 
