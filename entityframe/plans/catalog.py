@@ -19,6 +19,8 @@ from entityframe.session import work_dir
 from entityframe.sources.tables import CLINICAL_TABLES, load_tables
 
 WIDE_TABLE = "wide_records"
+# Marks the tables that `publish` made and may replace.
+PUBLISHED = "entityframe.published"
 
 
 class QueryError(RuntimeError):
@@ -31,10 +33,14 @@ def publish(spark: SparkSession, records: DataFrame, path: str, table: str = WID
 
     Returns (patient_id, table_name, row_count). Fails, naming both, when
     two ids map to one SQL table name; names that differ only in case are one.
+    An earlier publication under the name is replaced, any other table is not.
     """
+    if spark.catalog.tableExists(table) and not spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == PUBLISHED).count():
+        raise ValueError(f"{table} holds something else; publish under another name")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (records.write.mode("overwrite").bucketBy(buckets, ENTITY).sortBy(ENTITY, POS)
      .option("path", path).saveAsTable(table))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PUBLISHED}' = 'true')")
     stored = spark.table(table)
     per = stored.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("row_count"))
     per = per.select(ENTITY, export.entity_table(F.col(ENTITY)).alias("table_name"), F.col("row_count").cast("bigint"))
