@@ -2,8 +2,8 @@
 
 Groups may be of any size. A group is dealt into blocks of bounded size, and
 each pair of blocks is compared by one task, which returns one row per linked
-member: how many others it links with, and one of them that names its part of
-the group. Pairs never become rows.
+member: how many others it links with, and the smallest member that links
+between the two blocks lead to. Pairs never become rows.
 """
 
 from __future__ import annotations
@@ -22,9 +22,20 @@ from llm.common import consecutive
 BLOCK = 64
 
 
+def smallest_linked(link: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """For every row of a link matrix, the smallest node that links lead to, itself included."""
+    link = link | np.eye(len(node), dtype=bool)
+    while True:
+        least = np.where(link, node, np.iinfo(np.int64).max).min(1)
+        if (least == node).all():
+            return node
+        node = least
+
+
 def linked_members(members: DataFrame, compare: Callable[[list[tuple], object], np.ndarray]) -> DataFrame:
     """(node, n_links, other) for each block pair in which `node` has links.
 
+    `other` is the smallest node that links of the block pair lead to from `node`.
     `members` has the columns group, node, copies and others for `compare`.
     That gets rows (node, copies, ...) and the group, and returns which pairs
     of them link, as a matrix. Links between rows of one node don't count.
@@ -52,9 +63,8 @@ def linked_members(members: DataFrame, compare: Callable[[list[tuple], object],
             count = link @ copies
             found = np.flatnonzero(count)
             if len(found):
-                root = np.where(link | np.eye(len(node), dtype=bool), node, np.iinfo(np.int64).max).min(1)
-                other = np.where(root == node, np.where(link, node, -1).max(1), root)
-                yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (node, count, other)], ["node", "n_links", "other"])
+                columns = node, count, smallest_linked(link, node)
+                yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in columns], ["node", "n_links", "other"])
 
     keys = ["group", "_i", "_j"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "node long, n_links long, other long")
