@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from entityframe.session import stored
 from llm import boilerplate, contamination, neardup, packing, quality
 from llm.common import table
-from llm.queries import tokenizer_ranks
+from llm.queries import added_tokens, tokenizer_ranks
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
-    return packing.pack(docs, tokenizer_ranks())
+    return packing.pack(docs, tokenizer_ranks(), added=added_tokens())
 
 
 STAGES = [

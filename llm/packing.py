@@ -40,20 +40,24 @@ PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.i
 class TokenIds:
     """Token ids of texts under a byte-level BPE vocabulary, given as a file of ranks.
 
-    Each line of `ranks` holds a token in base64 and its id. No text stands for a special token.
+    Each line of `ranks` holds a token in base64 and its id. `added` has the
+    ids of tokens that are never split or merged, wherever a text holds them.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         import tiktoken
 
         merges = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())}
-        self.any, self.single = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=merges, special_tokens={})
+        self.added = added or {}
+        self.any, self.single = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=merges, special_tokens=self.added)
                                  for p in (SPLIT, SPLIT_SINGLE))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         encoding = self.any if BLANKS.search(text) else self.single
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+        holds_added = any(token in text for token in self.added)
+        ids = encoding.encode(text, allowed_special="all") if holds_added else encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -62,12 +66,12 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((s, capacity) for s in range(first, length, capacity))]
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, end_id: int, capacity: int, added: dict[str, int] | None = None) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document; a null text has only its end id."""
     end = np.asarray([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(ranks)
+        encoder = TokenIds(ranks, added)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), map(encoder.encode, batch["text"].to_pylist())):
@@ -142,17 +146,18 @@ def places(plan: Sequence[Pattern]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2, added: dict[str, int] | None = None) -> DataFrame:
     """Place every piece of every document in a sequence of at most `capacity` tokens.
 
-    Takes `doc_id` and `text`; other columns are ignored. Returns one row per
+    Takes `doc_id` and `text`; other columns are ignored. `ranks` and `added`
+    are the vocabulary, as `TokenIds` takes them. Returns one row per
     piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     Null and empty texts hold only the end id. Rows that repeat a doc_id are
     separate documents; an empty table gives no rows.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "pieces")
-    token_pieces(docs, ranks, end_id, capacity).write.parquet(path)
+    token_pieces(docs, ranks, end_id, capacity, added).write.parquet(path)
     pieces = read_parquet_table(spark, path)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     table = places(plan_bins(counts, capacity))

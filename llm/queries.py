@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ def tokenizer_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = No
         return f.read()
 
 
+def added_tokens(name: str = "byte_bpe_50k.json", folder: str | None = None) -> dict[str, int]:
+    """The ids of the tokens that a tokenizer file adds to its vocabulary."""
+    return {token["content"]: token["id"] for token in json.loads(tokenizer_ranks(name, folder))["added_tokens"]}
+
+
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, by a classifier fitted on the labels that aren't held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -79,4 +85,4 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 1,024 tokens."""
-    return packing.pack(table(spark, folder, "documents"), tokenizer_ranks())
+    return packing.pack(table(spark, folder, "documents"), tokenizer_ranks(), added=added_tokens())

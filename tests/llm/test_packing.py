@@ -5,21 +5,20 @@ import numpy as np
 import pytest
 
 from llm.packing import TokenIds, cut, pack, plan_bins
-from llm.queries import tokenizer_ranks
+from llm.queries import added_tokens, tokenizer_ranks
 
-TEXTS = ["", " ", "a  b", "x\n y", "x\n \ny", "tail  ", "It's <|endoftext|> 12 345!!", "ñandú  über\r\n\tz", "the of and " * 900]
+TEXTS = ["", " ", "a  b", "x\n y", "x\n \ny", "tail  ", "It's <|endoftext|> 12 345!!", "a  <|endoftext|><|endoftext|>\n\n b", "ñandú  über\r\n\tz", "the of and " * 900]
 
 
 @pytest.fixture(scope="module")
 def reference():
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return lambda text: t.encode(text, add_special_tokens=False).ids
 
 
 def test_ids_equal_the_tokenizer_file(reference):
-    encoder = TokenIds(tokenizer_ranks())
+    encoder = TokenIds(tokenizer_ranks(), added_tokens())
     for text in TEXTS:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference(text)
 
@@ -42,7 +41,7 @@ def test_plan_fills_bins_and_uses_every_piece():
 
 def test_pack_covers_every_token_without_gaps(spark, reference):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(3, None, "x"), (None, "no id", "x"), (2, TEXTS[2], "x")]
-    got = pack(spark.createDataFrame(rows, "doc_id long, text string, length string"), tokenizer_ranks(), 16).collect()
+    got = pack(spark.createDataFrame(rows, "doc_id long, text string, length string"), tokenizer_ranks(), 16, added=added_tokens()).collect()
     want = []
     for doc, text, _ in rows:
         ids = [*reference(text or ""), 2]
