@@ -4,7 +4,8 @@ A surrogate follows from a secret key and the entity, so an entity has the
 same surrogate wherever it stands, also where it is written with other
 separators or in other case. All different entities are then checked at once:
 where two share a surrogate, or a surrogate is itself an entity of the
-corpus, all but the first draw again until none does.
+corpus, all but the first draw again until none does. Family names grow by a
+syllable with each draw, so there are enough for any number of people.
 """
 
 from __future__ import annotations
@@ -84,7 +85,10 @@ def surrogate(secret: str, kind: Column, entity: Column, attempt: Column) -> Col
     family = F.element_at(words, -1)
     name = None
     for script, parts in FAMILY.items():
-        last = F.concat(*[pick(p, drawn(secret, family, attempt, str(i), len(p))) for i, p in enumerate(parts)])
+        start, middle, end = (pick(p, drawn(secret, family, attempt, str(i), len(p))) for i, p in enumerate(parts))
+        more = F.transform(F.array_repeat(F.lit(""), attempt), lambda _, i: pick(
+            parts[1], drawn(secret, family, attempt, F.concat(F.lit("more"), i.cast("string")), len(parts[1]))))
+        last = F.concat(start, middle, F.array_join(more, ""), end)
         first = F.when(gender == "m", pick(GIVEN[script, "m"], drawn(secret, words[0], attempt, "m", len(GIVEN[script, "m"])))).otherwise(
             pick(GIVEN[script, "f"], drawn(secret, words[0], attempt, "f", len(GIVEN[script, "f"]))))
         full = F.when(F.size(words) > 1, F.concat_ws(" ", first, last)).otherwise(last)

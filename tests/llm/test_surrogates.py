@@ -31,3 +31,12 @@ def test_surrogates_keep_format_identity_and_the_rest(spark):
     mails = [text[100 + i].split()[0] for i in range(400)]
     assert len(set(mails)) == 400 and not set(mails) & {f"user{i}@a.example.org" for i in range(400)}
     assert len({text[100 + i].split()[1] for i in range(400)}) == 250
+
+
+def test_more_names_than_the_first_draw_can_tell_apart(spark):
+    # Made-up family names.
+    names = [f"{a}{b}{c}ин" for a in ("Аб", "Ве", "Гу", "До", "Жи", "Зу") for b in "аеиоуя" for c in "бвгдз"]
+    rows = [(i, f"господин {name}") for i, name in enumerate(names)]
+    got = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    new = {r.text.removeprefix("господин ") for r in got}
+    assert len(new) == len(names) == 180 and not new & set(names)
