@@ -21,7 +21,7 @@ FEMALE = ("Mrs", "Ms", "Miss", "Madame", "Mme", "Mlle", "Frau", "Señora", "Sra"
 # Patterns by kind of entity; where several match, the first counts.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.+-]*[\p{L}\p{N}_+-]@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"\b(?=[a-f]*\d)[0-9a-f]{32,128}\b",
+    "secret": r"\b(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,5}(?!\d)",
     "number": r"(?<![\p{L}\d])(?:\d{3}-\d{2}-\d{4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\d])",
@@ -112,7 +112,8 @@ def written(kind: Column, entity: Column, surrogate: Column) -> Column:
         F.concat(done["text"], F.when(c.rlike("[0-9]"), F.substring(surrogate, done["next"], F.lit(1))).otherwise(c)).alias("text"),
         (done["next"] + c.rlike("[0-9]").cast("int")).alias("next")), lambda done: done["text"])
     title = F.regexp_extract(entity, r"^[^ ]+ ", 0)
-    same = F.when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate)
+    mixed = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(entity, ""), lambda new, c: F.when(c.rlike("[A-F]"), F.upper(new)).otherwise(new)), "")
+    same = F.when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).when(kind == "secret", mixed).otherwise(surrogate)
     return F.when(kind == "name", F.concat(title, surrogate)).when(kind.isin("phone", "number"), digits).otherwise(same)
 
 

@@ -40,3 +40,14 @@ def test_more_names_than_the_first_draw_can_tell_apart(spark):
     got = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
     new = {r.text.removeprefix("господин ") for r in got}
     assert len(new) == len(names) == 180 and not new & set(names)
+
+
+def test_secrets_are_replaced_in_either_case(spark):
+    secret = "9233a8ec04dbebab91ab85687d33eeaaf9ac699e"  # made up
+    mixed = secret[:20] + secret[20:].upper()
+    rows = [(0, f"key {secret}."), (1, f"key {secret.upper()}."), (2, f"key {mixed}.")]
+    got = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    lower, upper, both = (r.text for r in sorted(got, key=lambda r: r.doc_id))
+    assert re.fullmatch(r"key [0-9a-f]{40}\.", lower) and secret not in lower
+    assert re.fullmatch(r"key [0-9A-F]{40}\.", upper) and upper[4:] == lower[4:].upper()
+    assert both.lower() == lower and both not in (lower, upper)
