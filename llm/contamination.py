@@ -6,7 +6,8 @@ goes on. Two sequences a few edits apart fall into step again, so their edit
 distance becomes a Hamming distance, and a few positions sampled from the
 embedding often agree. Windows as long as an item are embedded again and
 again until a true match is found with the wanted probability; matches are
-then measured by exact edit distance.
+then measured by exact edit distance. Walks drift apart in long items, so how
+often is enough is measured for each length, on randomly edited copies.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from llm.common import BLANK, mix, word_hashes
 SIGNS = BLANK.copy()
 SIGNS[:128] = [not chr(c).isalnum() for c in range(128)]
 
-# Sampled positions of an embedding, and the share of positions that agree where the most edits are allowed.
-SAMPLED, AGREEMENT = 3, 0.6
+# Sampled positions of an embedding.
+SAMPLED = 3
+# Edited copies of items of one length, walks over each, and samples of each walk, that agreement is measured on.
+COPIES, TRIALS, DRAWS = 128, 16, 32
 # Steps per word that are walked. A walk takes two on average; past its end, all sequences would agree.
 WALKED = 1.7
 # Characters of benchmark text that are sent to the tasks at a time.
@@ -57,13 +60,15 @@ def walk(windows: np.ndarray, length: np.ndarray, seed: int) -> np.ndarray:
     return out
 
 
-def sample_keys(windows: np.ndarray, length: np.ndarray, repeats: int) -> Iterator[np.ndarray]:
-    """Hashes of the length and a few random positions of one embedding after another."""
-    for seed in range(repeats):
-        embedded, key = walk(windows, length, seed), length.astype(np.uint64)
+def sample_keys(windows: np.ndarray, length: np.ndarray, repeats: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that are embedded once more, and hashes of their length and a few random positions of the embedding."""
+    for seed in range(max(repeats, default=0)):
+        rows = np.flatnonzero(repeats > seed)
+        own = length[rows]
+        embedded, key = walk(windows[rows, :own.max()], own, seed), own.astype(np.uint64)
         for share in np.random.default_rng(seed).random(SAMPLED):
-            key = mix(key, embedded[(share * WALKED * length).astype(np.int64), np.arange(len(key))])
-        yield key
+            key = mix(key, embedded[(share * WALKED * own).astype(np.int64), np.arange(len(key))])
+        yield rows, key
 
 
 def edits_within(items: np.ndarray, length: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,17 +86,19 @@ def edits_within(items: np.ndarray, length: np.ndarray, texts: np.ndarray) -> tu
 class Items:
     """Benchmark items, ready to be looked up."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], similarity: float, recall: float):
+    def __init__(self, items: list[tuple[int, np.ndarray]], similarity: float, repeats: dict[int, int]):
         items = [(item, words) for item, words in items if len(words)]
-        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
         self.ids, self.length = [item for item, _ in items], np.array([len(w) for _, w in items], np.int64)
         self.words = np.zeros((len(items), max(self.length, default=1)), np.uint64)
         for row, (_, words) in zip(self.words, items):
             row[:len(words)] = words
         self.allowed = (self.length * (1 - similarity) + 1e-9).astype(np.int64)
-        self.keys = [defaultdict(list) for _ in range(self.repeats)]
-        for known, keys in zip(self.keys, sample_keys(self.words, self.length, self.repeats)):
-            for i, key in enumerate(keys.tolist()):
+        self.repeats = np.zeros(self.words.shape[1] + 1, np.int64)
+        for n in set(self.length.tolist()):
+            self.repeats[n] = repeats[n]
+        self.keys = [defaultdict(list) for _ in range(self.repeats.max())]
+        for known, (rows, keys) in zip(self.keys, sample_keys(self.words, self.length, self.repeats[self.length])):
+            for i, key in zip(rows.tolist(), keys.tolist()):
                 known[key].append(i)
         self.runs = {}
         for size in (2, 3):
@@ -136,8 +143,8 @@ class Items:
         around = np.where((inside == take) & (end[inside] == end[start][:, None]), words[inside], np.uint64(0))
         windows = np.where(np.arange(self.words.shape[1]) < length[:, None], around[:, slack:around.shape[1] - slack], np.uint64(0))
         met = set()
-        for known, keys in zip(self.keys, sample_keys(windows, length, self.repeats)):
-            met.update((row, i) for row, key in enumerate(keys.tolist()) if key in known for i in known[key])
+        for known, (rows, keys) in zip(self.keys, sample_keys(windows, length, self.repeats[length])):
+            met.update((row, i) for row, key in zip(rows.tolist(), keys.tolist()) if key in known for i in known[key])
         if met:
             row, item = np.array(sorted(met)).T
             edits, last = edits_within(self.words[item], self.length[item], around[row])
@@ -146,6 +153,48 @@ class Items:
                 yield self.ids[item[k]], int(edits[k]), max(stop - int(self.length[item[k]]), 0), stop
 
 
+def edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """The words after random replacements, insertions and deletions."""
+    out = words.tolist()
+    for at in sorted(rng.choice(len(words), edits, replace=False).tolist(), reverse=True):
+        removed, added = ((1, 1), (0, 1), (1, 0))[rng.integers(3)]
+        out[at:at + removed] = rng.integers(1, 1 << 63, added, np.uint64).tolist()
+    return np.array(out, np.uint64)
+
+
+def repeats_needed(items: np.ndarray, similarity: float, recall: float) -> int:
+    """Embeddings after which texts with the most edits allowed are met with probability `recall`; items are of one length."""
+    n = items.shape[1]
+    lookup, rng = Items([(0, words) for words in items], similarity, {n: 0}), np.random.default_rng(n)
+    edits = int(lookup.allowed[0])
+    if not edits:
+        return 1
+    items, texts = items[rng.integers(0, len(items), COPIES)], rng.integers(1, 1 << 63, (COPIES, 4 * n), np.uint64)
+    for text, words in zip(texts, items):
+        copy = edited(words, edits, rng)
+        text[n:n + len(copy)] = copy
+    start = np.concatenate([at for _, at in lookup.starts(texts.ravel())])
+    start = start[start + n <= texts.size]
+    copy, windows, met = start // texts.shape[1], texts.ravel()[start[:, None] + np.arange(n)], np.zeros(COPIES)
+    for seed in range(TRIALS):
+        same = walk(windows, np.full(len(windows), n), seed) == walk(items, np.full(COPIES, n), seed)[:, copy]
+        for at in (rng.random((DRAWS, SAMPLED)) * WALKED * n).astype(np.int64):
+            met += np.bincount(copy[same[at].all(0)], minlength=COPIES) > 0
+    # A copy that was never met counts as met half a time.
+    missed, repeats = np.log1p(-np.clip(met, 0.5, TRIALS * DRAWS - 0.5) / (TRIALS * DRAWS)), 1
+    while np.exp(missed * repeats).mean() > 1 - recall:
+        repeats += 1
+    return repeats
+
+
+def repeats_by_length(items: list[tuple[int, np.ndarray]], similarity: float, recall: float) -> dict[int, int]:
+    """How often windows of each item length are embedded."""
+    by_length = defaultdict(list)
+    for _, words in items:
+        by_length[len(words)].append(words)
+    return {n: repeats_needed(np.stack(same), similarity, recall) for n, same in by_length.items() if n}
+
+
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """(doc_id, item_id, edits, first_word, end_word) for every benchmark item that a document holds.
 
@@ -161,10 +210,11 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
     schema = "doc_id long, item_id long, edits int, first_word long, end_word long"
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
-        known = spark.sparkContext.broadcast([(r.item_id, item_words(r.text)) for r in rows])
+        hashed_items = [(r.item_id, item_words(r.text)) for r in rows]
+        known = spark.sparkContext.broadcast((hashed_items, repeats_by_length(hashed_items, similarity, recall)))
 
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            lookup = Items(known.value, similarity, recall)
+            lookup = Items(known.value[0], similarity, known.value[1])
             for b in batches:
                 hashed = [item_words(t) for t in b["text"].to_pylist()]
                 ids, best, begin = b["doc_id"].to_pylist(), {}, 0

@@ -32,3 +32,18 @@ def test_finds_edited_items_and_leaves_others(spark):
     exact = next(r for r in got if r.doc_id == 203 and r.item_id == 6)
     assert (exact.edits, exact.first_word, exact.end_word) == (0, 3000, 3045)
     assert find_items(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_finds_long_items_with_a_fifth_of_their_words_changed(spark):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    items = [text(120) for _ in range(60)]
+    docs = []
+    for i, words in enumerate(items):
+        words = list(words)
+        for at in sorted(rng.sample(range(120), 24), reverse=True):
+            words[at:at + rng.randint(0, 1)] = text(1)
+        docs.append((i, " ".join(text(30) + words + text(30))))
+    got = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                     spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(60)}
