@@ -1,11 +1,9 @@
-"""Removing repeated passages of words by compacting a de Bruijn graph.
-
-A window of words is an edge of the graph, from its words without the last
-one to those without the first. Runs of edges around one anchor that never
-branch are compacted to one row each; joins carry over what is known of a
-compacted path to all documents that follow it. Edges of branching paths are
-joined one by one. The place where a path occurs first decides which document
-keeps it.
+"""Removing repeated passages of words by comparing hashes of windows around shared anchors.
+
+Consecutive windows with one anchor form a stretch. A stretch that repeats as
+a whole is known by the hash of its content; only the windows of stretches
+that differ around one anchor are compared one by one. The place where a
+window occurs first decides which document keeps it.
 """
 
 from __future__ import annotations
