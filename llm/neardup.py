@@ -1,10 +1,9 @@
-"""A join of documents on the Jaccard similarity of their word shingles, by a MinHash LSH forest.
+"""A join of documents on the Jaccard similarity of their word shingles, by MinHash banding.
 
-Each tree of the forest orders documents by a sequence of MinHash values, a
-path in a prefix trie. Documents meet where their paths share a prefix. The
-prefix starts at its full length and is shortened until a pair at the
-threshold meets in some tree with the wanted probability. Documents that meet
-are compared exactly, on their whole shingle sets.
+Each band, called a tree here, is a sequence of MinHash values. Documents meet
+where they agree in a whole band. Its length is the largest at which a pair at
+the threshold meets in some band with the wanted probability. Documents that
+meet are compared exactly, on their whole shingle sets.
 """
 
 from __future__ import annotations
