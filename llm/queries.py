@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityframe.session import work_dir
-from llm import boilerplate, contamination, lattice, neardup, packing, passages, quality, suffixes, surrogates, warc
+from llm import (boilerplate, collisions, contamination, divergence, lattice, neardup, packing, passages, pivots, quality, suffixes, surrogates,
+                 warc)
 from llm.common import table
 
 
@@ -86,3 +87,18 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 1,024 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer_ranks(), added=added_tokens())
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster around 40 centroids."""
+    return pivots.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each language's sources differs, and the terms that each source prefers."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth vector."""
+    return collisions.nearest_neighbours(table(spark, folder, "embeddings"))
