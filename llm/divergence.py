@@ -155,8 +155,11 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, ranks: int = 5
     compares a bounded number of terms and sources.
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    stripes = texts.mapInArrow(folded, STRIPES).repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merged, STRIPES)
-    kept = stored(stripes.where((F.col("documents") >= least_documents) | (F.col("term") == "")), "stripes")
+    # Most terms are rare; their stripes go before the others merge, in the same partitions.
+    total = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    frequent = texts.mapInArrow(folded, STRIPES).repartition("lang", "term").withColumn("_total", total).where(
+        (F.col("_total") >= least_documents) | (F.col("term") == "")).drop("_total")
+    kept = stored(frequent.sortWithinPartitions("lang", "term").mapInArrow(merged, STRIPES), "stripes")
 
     totals = kept.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("s")).groupBy(
         "lang", F.col("s.sources").alias("source")).agg(F.sum("s.counts").alias("total"))
