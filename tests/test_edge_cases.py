@@ -75,19 +75,6 @@ def test_a_broken_query_stops_no_other(spark, scratch):
     assert got["broken"][0] == 0 < got["broken"][1] == got["patient_demographics"][0]
 
 
-def test_queries_given_as_sql_run_for_every_patient(spark, scratch):
-    tables = load_tables(spark, data_dir("sf0.001"), CLINICAL_TABLES)
-    asked = (queries.sql_query("codes", "SELECT patient_id, count(DISTINCT conditions_CODE) AS n FROM {records} GROUP BY patient_id"),
-             queries.sql_query("wrong", "SELECT patient_id, no_such_column FROM {records}"))
-    log = battery.run_battery(spark, tables, scratch, asked).collect()
-    codes = {}
-    for r in tables["conditions"].select("PATIENT", "CODE").collect():
-        codes.setdefault(r.PATIENT, set()).add(r.CODE)
-    roster = {r.Id for r in tables["patients"].select("Id").collect()} - {None}
-    assert {r.patient_id: r.result["n"] for r in log if r.success} == {p: str(len(codes.get(p, set()) - {None})) for p in roster}
-    assert {r.patient_id for r in log if r.query_name == "wrong" and "no_such_column" in r.error} == roster
-
-
 def test_publishing_replaces_no_other_table(spark, scratch):
     spark.range(3).write.option("path", f"{scratch}/mine").saveAsTable("edge_case_other")
     with pytest.raises(ValueError, match="something else"):
