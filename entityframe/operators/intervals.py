@@ -1,0 +1,48 @@
+"""Counting the periods that are active at given points in time.
+
+Starts and ends become steps of +1 and -1 on each key's time line, and a
+running sum tells how many periods are open at a point. No point meets a
+period in a join, so long histories cost no more than sorting them. Running
+sums are taken month by month and shifted by the sum of the months before,
+so a key with very many rows is worked on by many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def count_active(points: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, start: Column, end: Column, out: str) -> DataFrame:
+    """Add to each row of `points` the number of `periods` with equal `keys` that are active at its time.
+
+    A period is active from its start until before its end; without an end it
+    stays so. Periods without a start or that end before they start never
+    are, and rows with a null key or time have none.
+    """
+    keys, month = list(keys), F.trunc("_ef_at", "month").alias("_ef_month")
+    known = periods.where(start.isNotNull() & (end.isNull() | (start < end))).dropna(subset=keys)
+    steps = known.select(*keys, F.explode(F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step")))).alias("_ef_s"))
+    steps = steps.select(*keys, F.col("_ef_s.at").alias("_ef_at"), F.col("_ef_s.step").alias("_ef_step")).where("_ef_at IS NOT NULL")
+    packed = points.select(*keys, F.col(at).alias("_ef_at"), F.lit(0).alias("_ef_step"), F.struct("*").alias("_ef_point"))
+    rows = steps.unionByName(packed, allowMissingColumns=True).select("*", month)
+
+    months = steps.select(*keys, month, "_ef_step").groupBy(*keys, "_ef_month").agg(F.sum("_ef_step").alias("_ef_step"))
+    line = Window.partitionBy(*keys).orderBy("_ef_month")
+    before = months.select(*keys, "_ef_month", (F.sum("_ef_step").over(line)).alias("_ef_open"),
+                           F.lead("_ef_month").over(line).alias("_ef_next"))
+    # The months that points fall in take the sum of the last month with steps before them.
+    asked = packed.select(*keys, month).distinct()
+    opened = asked.join(before.select(*[F.col(k).alias(f"_ef_k{i}") for i, k in enumerate(keys)], F.col("_ef_month").alias("_ef_from"), "_ef_next", "_ef_open"),
+                        [F.col(k) == F.col(f"_ef_k{i}") for i, k in enumerate(keys)] + [
+                            F.col("_ef_from") < F.col("_ef_month"), F.col("_ef_next").isNull() | (F.col("_ef_next") >= F.col("_ef_month"))])
+    opened = opened.select(*keys, "_ef_month", "_ef_open")
+
+    # Steps come before points of the same time: a period is active at its start and not at its end.
+    own = Window.partitionBy(*keys, "_ef_month").orderBy("_ef_at", F.col("_ef_point").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_ef_sum", F.sum("_ef_step").over(own)).where("_ef_point IS NOT NULL")
+    return summed.join(opened, [*keys, "_ef_month"], "left").select(
+        "_ef_point.*", (F.col("_ef_sum") + F.coalesce("_ef_open", F.lit(0))).cast("bigint").alias(out))
