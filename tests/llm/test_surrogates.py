@@ -51,3 +51,44 @@ def test_secrets_are_replaced_in_either_case(spark):
     assert re.fullmatch(r"key [0-9a-f]{40}\.", lower) and secret not in lower
     assert re.fullmatch(r"key [0-9A-F]{40}\.", upper) and upper[4:] == lower[4:].upper()
     assert both.lower() == lower and both not in (lower, upper)
+
+
+def replaced(spark, texts):
+    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    got = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string, new string"), "k").collect()
+    assert all(r.new == "x" for r in got)
+    return [r.text for r in sorted(got)]
+
+
+def test_numbers_that_fill_their_format_stay_distinct(spark):
+    texts = [f"+{n}" for n in range(100, 200)] + [f"{n:03}-55-1234" for n in range(300)]  # made up
+    got = replaced(spark, texts)
+    assert len(set(got)) == len(texts) and all(a != b and re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in zip(got, texts))
+    assert all(t.startswith("+1") for t in got[:100])
+
+
+def test_names_in_many_forms_and_later_mentions(spark):
+    # Made-up people.
+    texts = ["Mr O'Brien came. O'Brien's dog and BRIEN stayed.", "MR. SMITH met Dr. Alice Jones; Smith left, Jones didn't.", "Mr Jean-Luc Picard, Mr J. R. Picard and Mr Picard.",
+             "Mr Smith and Mr John Smith.", "Mrs Smith. Smithson, Blacksmith, smith.", "Smith without a title."]
+    got = replaced(spark, texts)
+    brien = re.fullmatch(r"Mr (\w+) came\. (\w+)'s dog and BRIEN stayed\.", got[0])
+    assert brien and brien[1] == brien[2] != "O'Brien"
+    smith = re.fullmatch(r"MR\. ([A-Z]+) met Dr\. ([\w-]+) (\w+); (\w+) left, (\w+) didn't\.", got[1])
+    assert smith and smith[1] == smith[4].upper() and smith[3] == smith[5] != "Jones" and smith[2] != "Alice"
+    picard = re.fullmatch(r"Mr [\w-]+ (\w+), Mr [A-Z]\. [A-Z]\. (\w+) and Mr (\w+)\.", got[2])
+    assert picard and picard[1] == picard[2] == picard[3] != "Picard" and "Jean" not in got[2]
+    assert re.fullmatch(rf"Mr {smith[4]} and Mr [\w-]+ {smith[4]}\.", got[3])
+    assert got[4] == f"Mrs {smith[4]}. Smithson, Blacksmith, smith." and got[5] == texts[5]
+
+
+def test_long_texts_without_breaks(spark):
+    texts = ["a" * 1_000_000, "xy1" * 300_000, "a." * 300_000, "x@y" + ".z" * 100_000, "Mr A" + "-b" * 100_000, "key " + "0123456789abcdef" * 20 + "."]  # made up
+    got = replaced(spark, texts)
+    assert got[:3] == texts[:3] and "0123456789abcdef" not in got[5] and len(got[5]) == len(texts[5])
+
+
+def test_more_short_addresses_than_their_format_can_tell_apart(spark):
+    texts = [f"{a}@{b}.org" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]  # made up
+    got = replaced(spark, texts)
+    assert len(set(got)) == len(texts) and not set(got) & set(texts)
