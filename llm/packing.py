@@ -32,6 +32,8 @@ SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s
 # The same for texts without two blanks in a row, and much faster.
 SPLIT_SINGLE = SPLIT.replace(r"|\s+(?!\S)", "")
 BLANKS = re.compile(r"\s\s")
+# Runs of blanks too long for the pattern's look-ahead, without the last blank before other text.
+LONG_BLANKS = re.compile("([ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}(?![^ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]))")
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                    ("ids_crc32", pa.int64())])
@@ -54,6 +56,10 @@ class TokenIds:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if len(text) >= 50_000 and LONG_BLANKS.search(text):
+            # Each such run is a piece of its own under the pattern.
+            parts = LONG_BLANKS.split(text)
+            return b"".join(np.array(self.any._encode_single_piece(part), "<u4").tobytes() if i % 2 else self.encode(part) for i, part in enumerate(parts))
         encoding = self.any if BLANKS.search(text) else self.single
         holds_added = any(token in text for token in self.added)
         ids = encoding.encode(text, allowed_special="all") if holds_added else encoding.encode_ordinary(text)

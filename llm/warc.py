@@ -28,15 +28,33 @@ REVISIT_BYTES = 100
 
 def train_dictionary(pages: DataFrame, size: int = 64 << 10, records: int = 500, longest: int = 100_000) -> bytes:
     """A dictionary from `records` archived payloads at most, chosen by hash, none longer than `longest` characters."""
-    sample = (pages.where(F.length("html").between(1, longest)).orderBy(F.xxhash64("page_id", "html")).limit(records)
-              .select("page_id", "url", "html").collect())
-    texts = [record(r.page_id, r.url, "", "response", r.html.encode(), "", None) for r in sample]
+    usable, rank = pages.where(F.length("html").between(1, longest)), F.xxhash64("page_id", "html")
+    # Hashes alone are sorted; then only the chosen pages travel.
+    last = usable.select(rank.alias("rank")).orderBy("rank").limit(records).agg(F.max("rank")).first()[0]
+    sample = usable.where(rank <= last).select("page_id", "url", "html").limit(records).collect() if last is not None else []
+    # The dictionary stands in the archive as it is, so the separator has no place in it.
+    texts = [record(r.page_id, r.url, "", "response", r.html.encode(), "", None).replace(SEPARATOR.encode(), b"") for r in sample]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except zstandard.ZstdError:  # too few records to learn from: their own text serves as the dictionary
         return b"".join(texts)[:size] or b"WARC/1.1\r\nWARC-Type: response\r\n"
 
 
+def compressed(writer: zstandard.ZstdCompressor, data: bytes) -> bytes:
+    """One frame of `data` that doesn't contain the separator."""
+    frame, separator = writer.compress(data), SEPARATOR.encode()
+    if separator in frame:
+        # The data holds it and its bytes were kept as they are: a new block begins in the middle of each.
+        pieces, stream = data.split(separator), writer.compressobj(size=len(data))
+        frame = stream.compress(pieces[0])
+        for piece in pieces[1:]:
+            frame += stream.compress(separator[:4]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) + stream.compress(separator[4:] + piece)
+        frame += stream.flush()
+        if separator in frame:
+            raise ValueError("a record can't be told from the separator of records")
+    return frame
+
+
 def record(page_id: int | None, url: str | None, date: str, kind: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record; a revisit has no payload of its own."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (payload if kind == "response" else b"")
@@ -70,7 +88,7 @@ def write_archive(pages: DataFrame, path: str, dictionary: bytes | None = None,
         for b in batches:
             for page, url, html, digest, original in zip(*(c.to_pylist() for c in b.columns)):
                 kind = "response" if original is None or page is None or page == original else "revisit"
-                lead.append(writer.compress(record(page, url, date, kind, html.encode(), digest, original)))
+                lead.append(compressed(writer, record(page, url, date, kind, html.encode(), digest, original)))
                 if len(lead) >= 256:
                     yield pa.RecordBatch.from_arrays([pa.array(lead, pa.binary())], ["frame"])
                     lead = []

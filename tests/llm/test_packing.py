@@ -23,6 +23,12 @@ def test_ids_equal_the_tokenizer_file(reference):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference(text)
 
 
+def test_very_long_runs_of_blanks(reference):
+    encoder = TokenIds(tokenizer_ranks(), added_tokens())
+    for text in (" " * 1_000_000, "a" + "\n" * 60_000 + " b  c", "x" + " " * 70_000 + "<|endoftext|>", "\t " * 60_000 + "\n", " " * 50_000 + "y", " " * 50_001 + "y"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference(text)
+
+
 def test_cut_leaves_only_the_first_piece_short():
     assert cut(5, 10) == [(0, 5)] and cut(20, 10) == [(0, 10), (10, 10)] and cut(23, 10) == [(0, 3), (3, 10), (13, 10)]
 

@@ -4,7 +4,7 @@ import io
 import pytest
 import zstandard
 
-from llm.warc import read_archive, write_archive
+from llm.warc import SEPARATOR, read_archive, write_archive
 
 
 def test_round_trip_and_revisits(spark, scratch):
@@ -23,6 +23,15 @@ def test_round_trip_and_revisits(spark, scratch):
     assert got == want
 
 
+def test_pages_that_hold_the_separator(spark, scratch):
+    noise = "".join(chr(33 + int(hashlib.md5(str(i).encode()).hexdigest(), 16) % 90) for i in range(300))
+    texts = [SEPARATOR, noise + SEPARATOR + noise[::-1], SEPARATOR * 40, noise + SEPARATOR[:5], SEPARATOR[3:] + noise]
+    rows = [(i, "u" + SEPARATOR, t) for i, t in enumerate(texts)] + [(10 + i, None, f"page {i}") for i in range(40)]
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a")
+    got = {r.page_id: bytes(r.payload).decode() for r in read_archive(spark, f"{scratch}/a").collect()}
+    assert got == {page: html for page, _, html in rows}
+
+
 def test_files_are_plain_zstandard_streams(spark, scratch):
     import glob
     write_archive(spark.createDataFrame([(i, f"u{i}", f"page {i} " * 40) for i in range(20)], "page_id long, url string, html string").coalesce(1), f"{scratch}/a")
