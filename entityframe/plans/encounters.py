@@ -1,4 +1,4 @@
-"""Jobs that look at single visits: what was recorded at each, and whether insurance covered it."""
+"""Jobs about visits: what was recorded at each, whether insurance covered it, and what they cost."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityframe.operators.intervals import count_active
+from entityframe.functions.values import cents
+from entityframe.operators.timeline import count_active
 from entityframe.operators.summaries import source_column
-from entityframe.session import work_dir
+from entityframe.session import stored, work_dir
 from entityframe.sources.tables import data_columns, load_tables
 
 # The tables whose rows name an encounter, and the list each fills.
@@ -58,11 +59,11 @@ def encounter_records(spark: SparkSession, folder: str, out: str | None = None)
                           F.when(linked, entry).alias("entry"), F.when(~linked, whole).alias("row"))
 
     reduce(DataFrame.unionByName, map(tagged, VISIT_TABLES)).write.partitionBy("linked").parquet(f"{out}/rows")
-    stored = spark.read.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
     linked = F.col("linked").cast("string") == "true"
-    stored.where(~linked).select("table_name", "row").write.parquet(f"{out}/unlinked")
+    rows.where(~linked).select("table_name", "row").write.parquet(f"{out}/unlinked")
 
-    entries = stored.where(linked).select("encounter_id", "table_name", "entry").distinct()
+    entries = rows.where(linked).select("encounter_id", "table_name", "entry").distinct()
     lists = entries.groupBy("encounter_id").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("table_name") == table, F.col("entry") if table == "observations" else F.struct(
             F.col("entry.code").alias("code"), F.col("entry.description").alias("description"))))).alias(name) for table, name in VISIT_TABLES.items()])
@@ -73,6 +74,34 @@ def encounter_records(spark: SparkSession, folder: str, out: str | None = None)
         *records.columns, *[F.coalesce(name, F.array().cast(types[name])).alias(name) for name in VISIT_TABLES.values()])
 
 
+ROLLUP_COLUMNS = {"payer_id": "string", "encounter_class": "string", "month": "date"}
+
+
+def encounter_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, claim cost and payer coverage by payer, encounter class and month (UTC), with every subtotal.
+
+    Encounters are read once. Each level is made of the rows of the next finer
+    one, with sketches of their patients merged, so the estimates of distinct
+    patients stay within about 2 % of the exact numbers as a rule.
+    """
+    visits = load_tables(spark, folder, ["encounters"])["encounters"]
+    month = F.trunc(F.to_utc_timestamp("START", F.current_timezone()), "month")
+    groups = stored(visits.groupBy(F.col("PAYER").alias("payer_id"), F.col("ENCOUNTERCLASS").alias("encounter_class"), month.alias("month")).agg(
+        F.count("*").alias("encounters"), *[F.sum(cents(F.col(c.upper()))).cast("decimal(38,2)").alias(c) for c in ("total_claim_cost", "payer_coverage")],
+        F.hll_sketch_agg("PATIENT", 12).alias("patients")), "costs")
+    levels = []
+    for level in range(len(ROLLUP_COLUMNS), -1, -1):
+        own = list(ROLLUP_COLUMNS)[:level]
+        if level < len(ROLLUP_COLUMNS):
+            groups = groups.groupBy(*own).agg(
+                F.sum("encounters").alias("encounters"), *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("total_claim_cost", "payer_coverage")],
+                F.hll_union_agg("patients").alias("patients"))
+        levels.append(groups.select(
+            F.lit(level).alias("level"), *[F.col(c) if c in own else F.lit(None).cast(t).alias(c) for c, t in ROLLUP_COLUMNS.items()],
+            "encounters", "total_claim_cost", "payer_coverage", F.hll_sketch_estimate("patients").alias("patients_estimate")))
+    return reduce(DataFrame.unionByName, levels).where("encounters > 0")
+
+
 ENCOUNTER_COVERAGE_CHECK_SQL = """
 SELECT e.Id AS encounter_id, e.PATIENT AS patient_id, e.PAYER AS payer_id, e.PAYER_COVERAGE AS payer_coverage,
        count(p.START_DATE) AS active_periods,
@@ -81,3 +110,12 @@ FROM encounters e LEFT JOIN payer_transitions p
   ON p.PATIENT = e.PATIENT AND e.START >= p.START_DATE AND (p.END_DATE IS NULL OR e.START < p.END_DATE)
 GROUP BY ALL
 """
+
+# All but the estimated number of patients, for which this has the exact one.
+ENCOUNTER_COST_ROLLUP_SQL = """
+SELECT CAST(3 - grouping(payer_id) - grouping(encounter_class) - grouping(month) AS INTEGER) AS level, payer_id, encounter_class, month,
+       count(*) AS encounters, sum(CAST(round(CAST(TOTAL_CLAIM_COST AS DECIMAL(28,8)), 2) AS DECIMAL(28,2))) AS total_claim_cost,
+       sum(CAST(round(CAST(PAYER_COVERAGE AS DECIMAL(28,8)), 2) AS DECIMAL(28,2))) AS payer_coverage, count(DISTINCT PATIENT) AS patients_estimate
+FROM (SELECT *, PAYER AS payer_id, ENCOUNTERCLASS AS encounter_class, CAST(date_trunc('month', START) AS DATE) AS month FROM encounters)
+GROUP BY ROLLUP (payer_id, encounter_class, month)
+"""

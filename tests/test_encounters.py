@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from entityframe.operators.intervals import count_active
+from entityframe.operators.timeline import count_active
 from entityframe.plans import encounters
 from tests.conftest import data_dir
 

@@ -1,6 +1,6 @@
 import pytest
 
-from entityframe.plans import catalog, clinical, encounters, quality, questions, records, runs
+from entityframe.plans import catalog, clinical, encounters, quality, questions, records, runs, treatments
 from tests.conftest import data_dir
 from tests.sqlcheck import assert_matches
 
@@ -33,6 +33,7 @@ CASES = [
     (quality.encounter_costs_per_payer, quality.ENCOUNTER_COSTS_PER_PAYER_SQL),
     (quality.payer_periods_per_patient, quality.PAYER_PERIODS_PER_PATIENT_SQL),
     (encounters.encounter_coverage_check, encounters.ENCOUNTER_COVERAGE_CHECK_SQL),
+    (treatments.medication_response, treatments.MEDICATION_RESPONSE_SQL),
     (questions.prompt_patient_search, questions.PROMPT_PATIENT_SEARCH_SQL),
 ]
 
