@@ -75,7 +75,7 @@ def on_roster(df: DataFrame, roster_ids: DataFrame, key: str = ENTITY) -> DataFr
                    on=key, how="left_semi")
 
 
-def number_rows(df: DataFrame, by: Sequence[str], out: str = POS) -> DataFrame:
+def number_rows(df: DataFrame, by: Sequence[str], out: str = POS, groups: DataFrame | None = None) -> DataFrame:
     """Add `out`: each row's 0-based rank within its `by` group in file row order.
 
     Skew-safe: rows are numbered inside (group, file, block) runs whose size
@@ -83,12 +83,17 @@ def number_rows(df: DataFrame, by: Sequence[str], out: str = POS) -> DataFrame:
     the group's earlier runs. A group holding a third of a table is therefore
     numbered by many tasks, not one; only per-run counts (one row per group,
     file and block) are ordered per group.
+
+    With `groups`, whose keys are among `by`, only rows of its groups remain
+    and get its other columns. It meets the few per-run counts, not the rows.
     """
     by = list(by)
     run = [*by, FILE_COL, BLOCK_COL]
     counts = df.groupBy(*run).agg(F.count(F.lit(1)).alias("_ef_n"))
     before = Window.partitionBy(*by).orderBy(FILE_COL, BLOCK_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*run, F.coalesce(F.sum("_ef_n").over(before), F.lit(0)).alias("_ef_off"))
+    if groups is not None:
+        offsets = offsets.join(groups, on=[c for c in by if c in groups.columns], how="inner")
     numbered = df.withColumn("_ef_rn", F.row_number().over(Window.partitionBy(*run).orderBy(ROW_COL)))
     return (
         numbered.join(offsets, on=run, how="inner")
@@ -106,18 +111,15 @@ def positions(df: DataFrame, table: str, roster_ids: DataFrame | None = None,
               roster_table: str = ROSTER_TABLE) -> DataFrame:
     """A table's keyed rows with `patient_id` and `pos`, optionally roster-only.
 
-    Rows are numbered before the roster filter: a key's rows are either all on
-    the roster or all off it, so positions do not change, and numbering first
-    keeps the hot-key-safe shuffle of `number_rows` as the only big one.
+    A key's rows are either all on the roster or all off it, so the roster
+    filters the per-run counts of `number_rows`, whose hot-key-safe shuffle
+    stays the only big one.
     """
     k = keyed(df, table, roster_table)
     if k is None:
         raise ValueError(f"table {table!r} has no entity key column")
     k = k.where(F.col(ENTITY).isNotNull())
-    out = number_rows(k, [ENTITY]).withColumn(POS, F.col(POS).cast("int"))
-    if roster_ids is not None:
-        out = on_roster(out, roster_ids)
-    return out
+    return number_rows(k, [ENTITY], groups=roster_ids).withColumn(POS, F.col(POS).cast("int"))
 
 
 def entity_slice(df: DataFrame, table: str, entity_id: str, roster_table: str = ROSTER_TABLE) -> DataFrame:

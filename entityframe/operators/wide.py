@@ -10,9 +10,10 @@ which the entity has rows, padding included.
 Physical plan: every table is packed into one struct column per table
 ("block"), the tables meet in one union that is numbered once per (entity,
 table) with the skew-safe `number_rows`, and the union is grouped by
-(entity, pos). A per-entity presence mask, built from
-pre-aggregated key counts, is joined once; that join also keeps roster
-entities only. No per-entity loop, file or table exists at any point.
+(entity, pos). A per-entity presence mask, built from pre-aggregated key
+counts for roster entities only, meets the small row counts of the numbering:
+rows off the roster are gone, and the others have their mask, before the wide
+shuffle. No per-entity loop, file or table exists at any point.
 """
 
 from __future__ import annotations
@@ -141,11 +142,11 @@ def merged_blocks(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TA
     for p in parts[1:]:
         union = union.unionByName(p)
     # All tables are numbered in one pass: positions count per (entity, table).
-    union = number_rows(union, [ENTITY, "_ef_t"]).withColumn(POS, F.col(POS).cast("int"))
-    blocks = [layout.block(i) for i in range(len(layout.tables))]
-    merged = union.groupBy(ENTITY, POS).agg(*[F.first(b, ignorenulls=True).alias(b) for b in blocks])
     mask = presence(tables, roster(tables, roster_table), layout, roster_table)
-    return merged.join(mask, on=ENTITY, how="inner"), layout
+    union = number_rows(union, [ENTITY, "_ef_t"], groups=mask).withColumn(POS, F.col(POS).cast("int"))
+    blocks = [layout.block(i) for i in range(len(layout.tables))]
+    merged = union.groupBy(ENTITY, POS).agg(*[F.first(b, ignorenulls=True).alias(b) for b in blocks], F.first(PRESENT).alias(PRESENT))
+    return merged, layout
 
 
 def resolved_column(layout: Layout, name: str) -> Column:

@@ -7,6 +7,8 @@ lookup of one patient reads only that patient's bucket.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -15,12 +17,12 @@ from entityframe.functions.names import entity_table_name
 from entityframe.operators import export, wide
 from entityframe.operators.entities import ENTITY, POS
 from entityframe.plans.clinical import SLICE_KEYS_SQL
-from entityframe.session import work_dir
-from entityframe.sources.tables import CLINICAL_TABLES, load_tables
+from entityframe.session import modified, work_dir
+from entityframe.sources.tables import CLINICAL_TABLES, load_tables, table_path
 
 WIDE_TABLE = "wide_records"
-# Marks the tables that `publish` made and may replace.
-PUBLISHED = "entityframe.published"
+# Marks the tables that `publish` made and may replace, and tells what state of which folder they hold.
+PUBLISHED, SOURCE = "entityframe.published", "entityframe.source"
 
 
 class QueryError(RuntimeError):
@@ -78,8 +80,25 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
 def publish_patient_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save all wide records as one bucketed catalog table; per patient its table name and rows."""
     out = out or work_dir(spark, "publish_patient_tables")
+    state = source_state(spark, folder)
     records = wide.wide_records(load_tables(spark, folder, CLINICAL_TABLES))
-    return publish(spark, records, out)
+    published = publish(spark, records, out)
+    spark.sql(f"ALTER TABLE {WIDE_TABLE} SET TBLPROPERTIES ('{SOURCE}' = '{state}')")
+    return published
+
+
+def source_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the folder's clinical tables and when each last changed."""
+    changed = [modified(spark, table_path(folder, t)) for t in CLINICAL_TABLES]
+    return hashlib.sha256(repr((folder.rstrip("/"), changed)).encode()).hexdigest()
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether the catalog holds the wide records of the folder's tables as they are now."""
+    if not spark.catalog.tableExists(WIDE_TABLE):
+        return False
+    held = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {WIDE_TABLE}").collect()}
+    return held.get(SOURCE) == source_state(spark, folder) and bool(spark.table(WIDE_TABLE).inputFiles())
 
 
 # The clinical activity question over every patient's published rows.
@@ -96,8 +115,9 @@ GROUP BY patient_id
 
 def adhoc_sql(spark: SparkSession, folder: str, query: str = CLINICAL_ACTIVITY_OVER_CATALOG,
               out: str | None = None) -> DataFrame:
-    """Publish the wide records, then run SQL text over them."""
-    publish_patient_tables(spark, folder, out)
+    """Run SQL text over the published wide records; they are published first where they are missing or out of date."""
+    if not is_published(spark, folder):
+        publish_patient_tables(spark, folder, out)
     return run_sql(spark, query)
 
 

@@ -85,6 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since 1970."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, on whatever file system holds it; none if there is no such folder."""
     if not path_exists(spark, path):

@@ -24,3 +24,13 @@ def test_bad_sql_raises_a_clear_error(spark):
         catalog.run_sql(spark, "SELEC nothing FROM nowhere")
     with pytest.raises(catalog.QueryError, match="query failed"):
         catalog.run_sql(spark, "SELECT no_such_column FROM range(1)")
+
+
+def test_a_second_query_publishes_nothing(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.001")
+    first = catalog.adhoc_sql(spark, folder, "SELECT count(*) AS n FROM wide_records", f"{scratch}/wide").collect()
+    monkeypatch.setattr(catalog, "publish", lambda *_: pytest.fail("published again"))
+    assert catalog.adhoc_sql(spark, folder, "SELECT count(*) AS n FROM wide_records").collect() == first
+    monkeypatch.undo()
+    other = catalog.adhoc_sql(spark, data_dir("odd"), "SELECT count(*) AS n FROM wide_records", f"{scratch}/other").collect()
+    assert other != first
