@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (runtime
 # broadcast choice, partition coalescing, skew-join splitting), UTC time, no
-# UI server, partition values read as text, and stored timestamps as
-# standard UTC-adjusted microseconds.
+# UI server, partition values read as text, stored timestamps as standard
+# UTC-adjusted microseconds, and the state of streams on disk, not in memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +26,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

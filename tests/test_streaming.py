@@ -1,12 +1,13 @@
+import datetime
 import os
 
-from entityframe.streaming import core, jobs
+from entityframe.streaming import core, jobs, readmissions
 
 
-def drop(spark, rows, folder, name):
+def drop(spark, rows, folder, name, schema="k string, v string, d double"):
     """Write made-up rows as one Parquet file into a stream's incoming folder."""
     tmp = folder + "_staging_" + name
-    spark.createDataFrame(rows, "k string, v string, d double").coalesce(1).write.parquet(tmp)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
     os.makedirs(folder, exist_ok=True)
     os.replace(f"{tmp}/{part}", f"{folder}/{name}.parquet")
@@ -38,3 +39,28 @@ def test_upsert_log_keeps_latest_per_key(spark, scratch):
     got = sorted(tuple(r) for r in core.latest(log, ["k"]).collect())
     assert got == [("a", 3), ("b", 1)]
     assert core.read_log(spark, f"{scratch}/none", log.schema) is None
+
+
+def at(day, micros=0):
+    return datetime.datetime(2020, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(days=day, microseconds=micros)
+
+
+def test_readmissions_are_corrected_by_late_rows_and_survive_a_restart(spark, scratch):
+    incoming, store, ck = f"{scratch}/in", f"{scratch}/store", f"{scratch}/ck"
+    schema = "Id string, PATIENT string, ENCOUNTERCLASS string, START timestamp, STOP timestamp"
+    struct = spark.createDataFrame([], schema).schema
+
+    def run(name, rows):
+        """Deliver made-up encounters and follow them."""
+        if rows:
+            drop(spark, rows, incoming, name, schema)
+        readmissions.follow_stays(core.read_stream(spark, incoming, struct, 1), store, ck)
+        return {r.encounter_id: (r.readmission_id, r.outcome) for r in readmissions.current_readmissions(spark, store).collect()}
+
+    stay = "inpatient"
+    got = run("f1", [("a", "p", stay, at(0), at(5)), ("b", "p", stay, at(35), at(40)), ("c", "p", "wellness", at(6), at(6)),
+                     ("d", "q", stay, at(0), at(10)), ("e", "q", stay, at(40, 1), None), ("f", None, stay, at(1), at(2)), ("z", "r", stay, at(3), at(3))])
+    first = {"a": ("b", "readmitted"), "b": (None, "open"), "d": (None, "clear"), "e": (None, "open"), "f": (None, "clear"), "z": (None, "clear")}
+    assert got == first and run("none", []) == first
+    got = run("f2", [("h", "p", stay, at(20), at(21)), ("g", "p", stay, at(20), at(20)), ("y", "x", "wellness", at(900), None)])
+    assert got == first | {"a": ("g", "readmitted"), "b": (None, "clear"), "g": ("h", "readmitted"), "h": ("b", "readmitted")}
