@@ -53,6 +53,11 @@ def plain_double_text(c: Column) -> Column:
     return F.call_function("format_number", c.cast("double"), F.lit(PLAIN_DOUBLE_PATTERN))
 
 
+def shortest_number_text(c: Column) -> Column:
+    """Like `plain_double_text`, but whole numbers have no fraction (42, not 42.0); NaN becomes null."""
+    return F.call_function("format_number", F.nanvl(c.cast("double"), F.lit(None)), F.lit("0." + "#" * 340))
+
+
 def utc_timestamp_text(c: Column) -> Column:
     """Render a timestamp as yyyy-MM-ddTHH:mm:ssZ in UTC, whatever the session zone."""
     return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), TIMESTAMP_TEXT_FORMAT)

@@ -44,6 +44,22 @@ def running(points: DataFrame, events: DataFrame, keys: Sequence[str], at: str,
     return found.join(before, [*keys, "_ef_month"], "left").select("_ef_point.*", both(F.col("_ef_before"), F.col("_ef_own")).alias(out))
 
 
+def number_in_time(rows: DataFrame, key: str, at: str, ties: Sequence[str], out: str, groups: DataFrame) -> DataFrame:
+    """Add `out`: each row's 0-based place among the rows of its `key`, by time and then by `ties`.
+
+    Only keys of `groups` remain. Rows are numbered within their month and
+    shifted by the row counts of the months before, so the rows of a key with
+    very many are sorted by many tasks. Rows without a time come first.
+    """
+    rows = rows.where(F.col(key).isNotNull()).withColumn("_ef_month", F.coalesce(F.trunc(at, "month"), F.lit("0001-01-01").cast("date")))
+    before = Window.partitionBy(key).orderBy("_ef_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = rows.groupBy(key, "_ef_month").agg(F.count("*").alias("_ef_n")).join(groups, key, "left_semi")
+    shifts = months.select(key, "_ef_month", F.coalesce(F.sum("_ef_n").over(before), F.lit(0)).alias("_ef_before"))
+    own = F.row_number().over(Window.partitionBy(key, "_ef_month").orderBy(at, *ties)) - 1
+    return (rows.withColumn("_ef_own", own).join(shifts, [key, "_ef_month"])
+            .withColumn(out, F.col("_ef_before") + F.col("_ef_own")).drop("_ef_month", "_ef_own", "_ef_before"))
+
+
 def count_active(points: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, start: Column, end: Column, out: str) -> DataFrame:
     """Add to each row of `points` the number of `periods` with equal `keys` that are active at its time.
 

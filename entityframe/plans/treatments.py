@@ -92,6 +92,34 @@ def patient_chart(spark: SparkSession, folder: str) -> DataFrame:
         *people.columns, *[F.coalesce(name, F.array().cast(lists.schema[name].dataType)).alias(name) for name in CHART_LISTS])
 
 
+def plain_words(text: Column) -> Column:
+    """A text's words, lower-cased, with one space before, between and after them; null if it has none."""
+    words = F.lower(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " "))
+    return F.when(F.trim(words) != "", F.concat(F.lit(" "), F.trim(words), F.lit(" ")))
+
+
+def allergy_medication_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Medications given to patients who are recorded as allergic to them.
+
+    A medication conflicts if its description holds the words of the allergy's
+    side by side. Both tables are first brought down to one row per patient,
+    code and wording, and meet on the patient and the allergy's first word.
+    """
+    tables = load_tables(spark, folder, ["patients", "allergies", "medications"])
+    allergies, given = (on_roster(tables[t], roster(tables), "PATIENT") for t in ("allergies", "medications"))
+    category, stop, code, text, start = (source_column(allergies, "allergies", c) for c in ("CATEGORY", "STOP", "CODE", "DESCRIPTION", "START"))
+    known = allergies.where((category == "medication") & stop.isNull()).groupBy(
+        F.col("PATIENT").alias(ENTITY), code.alias("allergy_code"), plain_words(text).alias("_allergy")).agg(
+        F.min(text).alias("allergy"), F.min(start).alias("allergy_since")).where("_allergy IS NOT NULL")
+    taken = given.groupBy(F.col("PATIENT").alias(ENTITY), F.col("CODE").alias("medication_code"), plain_words(F.col("DESCRIPTION")).alias("_medication")).agg(
+        F.min("DESCRIPTION").alias("medication"), F.max("START").alias("last_given"), F.bool_or(F.col("STOP").isNull()).alias("active"))
+    by_word = taken.withColumn("_word", F.explode(F.array_distinct(F.split(F.trim("_medication"), " "))))
+    met = known.withColumn("_word", F.split(F.trim("_allergy"), " ")[0]).join(by_word, [ENTITY, "_word"]).where(F.contains("_medication", "_allergy"))
+    return met.groupBy(ENTITY, "allergy_code", "medication_code").agg(
+        F.min("allergy").alias("allergy"), F.min("medication").alias("medication"), F.min("allergy_since").alias("allergy_since"),
+        F.max("last_given").alias("last_given"), F.bool_or("active").alias("active"))
+
+
 CONDITION_TREATMENTS_SQL = """
 SELECT REASONCODE AS condition_code, max(REASONDESCRIPTION) AS condition, treatment_type, CODE AS treatment_code, max(DESCRIPTION) AS treatment,
        count(DISTINCT PATIENT) AS patients, count(DISTINCT ENCOUNTER) AS encounters, max(START) AS last_given
@@ -116,3 +144,14 @@ SELECT PATIENT AS patient_id, CODE AS medication_code, START AS start, observati
        during.v AS during_value, during.t AS during_time
 FROM found WHERE before IS NOT NULL
 """
+
+ALLERGY_MEDICATION_CONFLICTS_SQL = r"""
+WITH a AS (SELECT *, trim(regexp_replace(lower(allergies_allergies_DESCRIPTION), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS words FROM allergies
+           WHERE allergies_allergies_CATEGORY = 'medication' AND allergies_allergies_STOP IS NULL),
+m AS (SELECT *, trim(regexp_replace(lower(DESCRIPTION), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS words FROM medications)
+SELECT PATIENT AS patient_id, allergies_allergies_CODE AS allergy_code, CODE AS medication_code, min(allergies_allergies_DESCRIPTION) AS allergy,
+       min(DESCRIPTION) AS medication, min(allergies_allergies_START) AS allergy_since, max(START) AS last_given, bool_or(STOP IS NULL) AS active
+FROM a JOIN m USING (PATIENT)
+WHERE a.words <> '' AND contains(' ' || m.words || ' ', ' ' || a.words || ' ') AND PATIENT IN (SELECT Id FROM patients)
+GROUP BY ALL
+"""

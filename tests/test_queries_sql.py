@@ -34,6 +34,7 @@ CASES = [
     (quality.payer_periods_per_patient, quality.PAYER_PERIODS_PER_PATIENT_SQL),
     (encounters.encounter_coverage_check, encounters.ENCOUNTER_COVERAGE_CHECK_SQL),
     (treatments.medication_response, treatments.MEDICATION_RESPONSE_SQL),
+    (treatments.allergy_medication_conflicts, treatments.ALLERGY_MEDICATION_CONFLICTS_SQL),
     (questions.prompt_patient_search, questions.PROMPT_PATIENT_SEARCH_SQL),
 ]
 
