@@ -6,8 +6,10 @@ goes on. Two sequences a few edits apart fall into step again, so their edit
 distance becomes a Hamming distance, and a few positions sampled from the
 embedding often agree. Windows as long as an item are embedded again and
 again until a true match is found with the wanted probability; matches are
-then measured by exact edit distance. Walks drift apart in long items, so how
-often is enough is measured for each length, on randomly edited copies.
+then measured by exact edit distance. Walks drift apart in long items, so
+these are embedded in parts, one of which has no more than its share of the
+edits. How often is enough is measured for each length, on randomly edited
+copies.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from llm.common import BLANK, mix, word_hashes
 SIGNS = BLANK.copy()
 SIGNS[:128] = [not chr(c).isalnum() for c in range(128)]
 
+# Words of an item that are embedded together at most.
+PART = 60
 # Sampled positions of an embedding.
 SAMPLED = 3
 # Edited copies of items of one length, walks over each, and samples of each walk, that agreement is measured on.
@@ -43,6 +47,11 @@ def item_words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").lower().encode(), SIGNS)[0]
 
 
+def parts(words: np.ndarray) -> list[np.ndarray]:
+    """An item in as few parts as need be, of equal length but for a word."""
+    return np.array_split(words, -(-len(words) // PART)) if len(words) else []
+
+
 def runs(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of two or three words, along the last axis."""
     pairs = mix(words[..., :-1], words[..., 1:])
@@ -87,12 +96,16 @@ class Items:
     """Benchmark items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], similarity: float, repeats: dict[int, int]):
-        items = [(item, words) for item, words in items if len(words)]
-        self.ids, self.length = [item for item, _ in items], np.array([len(w) for _, w in items], np.int64)
-        self.words = np.zeros((len(items), max(self.length, default=1)), np.uint64)
-        for row, (_, words) in zip(self.words, items):
-            row[:len(words)] = words
-        self.allowed = (self.length * (1 - similarity) + 1e-9).astype(np.int64)
+        self.items, self.similarity = items, similarity
+        cut = [(i, part) for i, (_, words) in enumerate(items) for part in parts(words)]
+        # Rows are parts of items: the item, the words of it up to the part's end, and the part's own.
+        self.item, self.length = np.array([i for i, _ in cut], np.int64), np.array([len(part) for _, part in cut], np.int64)
+        total = np.cumsum(self.length)
+        self.until = total - np.concatenate([[0], total])[np.searchsorted(self.item, self.item)]
+        self.words = np.zeros((len(cut), max(self.length, default=1)), np.uint64)
+        for row, (_, part) in zip(self.words, cut):
+            row[:len(part)] = part
+        self.allowed = self.edits_allowed(self.length)
         self.repeats = np.zeros(self.words.shape[1] + 1, np.int64)
         for n in set(self.length.tolist()):
             self.repeats[n] = repeats[n]
@@ -107,6 +120,9 @@ class Items:
             every = np.unique(np.concatenate([*own.values(), np.zeros(1, np.uint64)]))
             self.runs[size] = every, {n: np.isin(every, x) for n, x in own.items()}
 
+    def edits_allowed(self, length: np.ndarray) -> np.ndarray:
+        return (length * (1 - self.similarity) + 1e-9).astype(np.int64)
+
     def needed(self, n: int, size: int) -> int:
         """Runs of `size` words that an item of `n` words keeps at least: an edit spoils `size` of them at most."""
         return n - size + 1 - size * int(self.allowed[self.length == n][0])
@@ -146,11 +162,29 @@ class Items:
         for known, (rows, keys) in zip(self.keys, sample_keys(windows, length, self.repeats[length])):
             met.update((row, i) for row, key in zip(rows.tolist(), keys.tolist()) if key in known for i in known[key])
         if met:
-            row, item = np.array(sorted(met)).T
-            edits, last = edits_within(self.words[item], self.length[item], around[row])
-            for k in np.flatnonzero(edits <= self.allowed[item]):
-                stop = int(start[row[k]]) - slack + int(last[k])
-                yield self.ids[item[k]], int(edits[k]), max(stop - int(self.length[item[k]]), 0), stop
+            row, part = np.array(sorted(met)).T
+            edits, last = edits_within(self.words[part], self.length[part], around[row])
+            near, stop, places = edits <= self.allowed[part], start[row] - slack + last, set()
+            for k, found, at in zip(part[near].tolist(), edits[near].tolist(), stop[near].tolist()):
+                item, own = self.items[self.item[k]]
+                if len(own) <= PART:
+                    yield item, found, max(at - len(own), 0), at
+                else:
+                    step = max(1, int(self.edits_allowed(np.array([len(own)]))[0]))
+                    places.add((int(self.item[k]), (at - int(self.until[k])) // step * step, step, int(end[at - 1])))
+            for place in places:
+                yield from self._measure(words, end, *place)
+
+    def _measure(self, words: np.ndarray, end: np.ndarray, item: int, begin: int, step: int, stop: int) -> Iterator[tuple[int, int, int, int]]:
+        """The best match of a whole long item that begins about there, in the document that ends at `stop`."""
+        name, own = self.items[item]
+        first = begin - 2 * step
+        take = np.arange(first, begin + len(own) + 3 * step)
+        inside = np.clip(take, 0, len(words) - 1)
+        text = np.where((inside == take) & (end[inside] == stop), words[inside], np.uint64(0))
+        edits, last = edits_within(own[None], np.array([len(own)]), text[None])
+        if edits[0] <= self.edits_allowed(np.array([len(own)]))[0]:
+            yield name, int(edits[0]), max(first + int(last[0]) - len(own), 0), first + int(last[0])
 
 
 def edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
@@ -188,11 +222,12 @@ def repeats_needed(items: np.ndarray, similarity: float, recall: float) -> int:
 
 
 def repeats_by_length(items: list[tuple[int, np.ndarray]], similarity: float, recall: float) -> dict[int, int]:
-    """How often windows of each item length are embedded."""
+    """How often windows of each length that items or their parts have are embedded."""
     by_length = defaultdict(list)
     for _, words in items:
-        by_length[len(words)].append(words)
-    return {n: repeats_needed(np.stack(same), similarity, recall) for n, same in by_length.items() if n}
+        for part in parts(words):
+            by_length[len(part)].append(part)
+    return {n: repeats_needed(np.stack(same), similarity, recall) for n, same in by_length.items()}
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:

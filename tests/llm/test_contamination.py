@@ -37,13 +37,16 @@ def test_finds_edited_items_and_leaves_others(spark):
 def test_finds_long_items_with_a_fifth_of_their_words_changed(spark):
     rng = random.Random(8)
     text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
-    items = [text(120) for _ in range(60)]
+    items = [text(n) for n in [120] * 60 + [61, 400, 1000, 3000]]
     docs = []
     for i, words in enumerate(items):
         words = list(words)
-        for at in sorted(rng.sample(range(120), 24), reverse=True):
+        for at in sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True):
             words[at:at + rng.randint(0, 1)] = text(1)
         docs.append((i, " ".join(text(30) + words + text(30))))
+    # Half of a long item, and one with a quarter of its words changed, aren't the item.
+    docs += [(100, " ".join(items[62][:500])), (101, " ".join(text(1)[0] if i % 4 == 0 else w for i, w in enumerate(items[62])))]
     got = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
                      spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(60)}
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(64)}
+    assert all(r.edits <= len(items[r.item_id]) // 5 and abs(r.first_word - 30) <= len(items[r.item_id]) // 5 for r in got)
