@@ -17,7 +17,10 @@ from llm.repeats import Kind, remove_repeats, with_text
 
 
 def branching_edges(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataFrame:
-    """The windows of differing stretches that a document with a smaller id holds."""
+    """The windows of differing stretches that a document with a smaller id holds.
+
+    Windows are equal if both their own hash and their anchor's are, 128 bits in all.
+    """
     def hashes(data: bytes, places: list[tuple[int, int]]) -> list[bytes]:
         edges = every_run(running_sums(kind.items(data)), kind.window).astype(">u8")
         return [edges[first:first + n].tobytes() for first, n in places]
@@ -25,8 +28,8 @@ def branching_edges(texts: DataFrame, stretches: DataFrame, kind: Kind) -> DataF
     paths = with_text(texts, stretches, hashes, "edges")
     edges = stored(paths.select("doc", "anchor", "content", F.posexplode(F.expr(
         "transform(sequence(0, int(n) - 1), i -> substring(edges, i * 8 + 1, 8))")).alias("window", "edge")), "edges")
-    first = edges.groupBy("edge").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    return edges.join(first, "edge").where("least < doc").select("anchor", "content", "window")
+    first = edges.groupBy("anchor", "edge").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+    return edges.join(first, ["anchor", "edge"]).where("least < doc").select("anchor", "content", "window")
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
