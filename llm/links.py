@@ -12,14 +12,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entityframe.operators.components import connected
 from llm.common import consecutive
 
-# Members of a block at most, on average.
-BLOCK = 64
+# Members of a block at most, on average; of small members, more make up a block.
+BLOCK, LARGE_BLOCK, BLOCK_BYTES = 64, 512, 1 << 20
 
 
 def smallest_linked(link: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -32,17 +32,20 @@ def smallest_linked(link: np.ndarray, node: np.ndarray) -> np.ndarray:
         node = least
 
 
-def linked_members(members: DataFrame, compare: Callable[[list[tuple], object], np.ndarray]) -> DataFrame:
+def linked_members(members: DataFrame, compare: Callable[[list[tuple], object], np.ndarray], size: Column | None = None) -> DataFrame:
     """(node, n_links, other) for each block pair in which `node` has links.
 
     `other` is the smallest node that links of the block pair lead to from `node`.
     `members` has the columns group, node, copies and others for `compare`.
     That gets rows (node, copies, ...) and the group, and returns which pairs
     of them link, as a matrix. Links between rows of one node don't count.
+    Every member is sent once per block of its group. Where `size` tells how
+    many bytes a member has, small ones share larger blocks and are sent less often.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("_n")).where("_n > 1")
+    size = F.lit(BLOCK_BYTES) if size is None else size
+    sizes = members.groupBy("group").agg(F.count("*").alias("_n"), F.sum(size).alias("_size")).where("_n > 1")
     rest = [c for c in members.columns if c not in ("group", "node", "copies")]
-    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
+    blocks = F.least(F.ceil(F.col("_n") / BLOCK), F.greatest(F.ceil(F.col("_n") / LARGE_BLOCK), F.ceil(F.col("_size") / BLOCK_BYTES))).cast("int")
     dealt = (members.join(sizes, "group")
              .withColumn("_own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))

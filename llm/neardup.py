@@ -21,8 +21,8 @@ from llm.common import mix, run_hashes, word_hashes
 from llm.links import classes, linked_members
 
 TREES, FULL_PREFIX = 32, 16
-# Columns of the incidence matrix that are compared at a time.
-CHUNK = 1 << 15
+# Cells of the incidence matrix that are compared at a time.
+CELLS = 1 << 22
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, longest: int = FULL_PREFIX) -> int:
@@ -58,10 +58,10 @@ def jaccard(rows: list[tuple], threshold: float) -> np.ndarray:
     shared, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row, several = np.repeat(np.arange(len(sets)), sizes), count > 1
     column, row = (np.cumsum(several) - 1)[column[several[column]]], row[several[column]]
-    both = np.zeros((len(sets), len(sets)))
-    for start in range(0, int(several.sum()), CHUNK):
-        inside = (column >= start) & (column < start + CHUNK)
-        held = np.zeros((len(sets), min(CHUNK, int(several.sum()) - start)), np.float32)
+    both, chunk = np.zeros((len(sets), len(sets))), max(1, CELLS // len(sets))
+    for start in range(0, int(several.sum()), chunk):
+        inside = (column >= start) & (column < start + chunk)
+        held = np.zeros((len(sets), min(chunk, int(several.sum()) - start)), np.float32)
         held[row[inside], column[inside] - start] = 1
         both += held @ held.T
     return both >= threshold * (sizes[:, None] + sizes - both) - 1e-9
@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
     texts = usable.select(F.col("doc_id").alias("node"), text_key().alias("key"), "text")
     members = texts.join(wanted, ["node", "key"]).dropDuplicates(["node", "key"]).select("group", "node", "copies", "text").mapInArrow(
         sets, "group long, node long, copies long, shingles binary")
-    found = stored(linked_members(stored(members, "shingles"), lambda rows, _: jaccard(rows, threshold)), "near-links")
+    found = stored(linked_members(stored(members, "shingles"), lambda rows, _: jaccard(rows, threshold), F.length("shingles")), "near-links")
     result = classes(copies, found)
     return (docs.select("doc_id", F.when(F.col("doc_id").isNotNull(), text_key()).alias("key")).join(result, "key", "left")
             .select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"))
