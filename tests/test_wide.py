@@ -48,3 +48,19 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_positional_merge_plan_has_no_python(spark):
     plan = wide.wide_records(small_tables(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_rows_are_shuffled_by_entity_alone_unless_it_is_large(spark, monkeypatch):
+    import re
+
+    tables = small_tables(spark)
+
+    def by_position(df):
+        return re.findall(r"hashpartitioning\(patient_id#\d+, pos#", df._jdf.queryExecution().executedPlan().toString())
+
+    usual = wide.wide_records(tables)
+    assert not by_position(usual)
+    monkeypatch.setattr(wide, "LARGE_ROWS", 4)
+    shared = wide.wide_records(tables)
+    assert by_position(shared)
+    assert usual.exceptAll(shared).isEmpty() and shared.exceptAll(usual).isEmpty()
