@@ -1,5 +1,9 @@
 """Rows and file names that only turn up at size or in careless exports."""
 
+import glob
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from entityframe.operators import runlog, slices
 from entityframe.operators.components import connected
 from entityframe.plans import battery, catalog, records
 from entityframe.sources.csv import read_csv
-from entityframe.sources.tables import CLINICAL_TABLES, file_order, load_tables, read_parquet_table
+from entityframe.sources.tables import CLINICAL_TABLES, FILE_COL, file_order, load_tables, read_parquet_table
 from tests.conftest import data_dir
 
 
@@ -24,6 +28,18 @@ def test_part_numbers_sort_as_numbers(spark):
     assert [r.n for r in got] == [names[2], names[0], names[1]]
 
 
+def test_only_long_part_numbers_are_padded(spark, scratch):
+    for folder, numbers in (("short", ("00002", "00010")), ("long", ("99999", "100000"))):
+        for n, number in enumerate(numbers):
+            spark.range(n, n + 1).coalesce(1).write.parquet(f"{scratch}/{folder}-{n}")
+            (part,) = glob.glob(f"{scratch}/{folder}-{n}/part-*")
+            os.makedirs(f"{scratch}/{folder}", exist_ok=True)
+            shutil.copy(part, f"{scratch}/{folder}/part-{number}-x.parquet")
+    rows = {f: read_parquet_table(spark, f"{scratch}/{f}").orderBy(FILE_COL).select("id", FILE_COL).collect() for f in ("short", "long")}
+    assert [[r.id for r in rs] for rs in rows.values()] == [[0, 1], [0, 1]]
+    assert [r[FILE_COL].rsplit("/", 1)[1] for r in rows["short"]] == ["part-00002-x.parquet", "part-00010-x.parquet"]
+
+
 def test_result_fields_keep_their_text(spark):
     log = [(1, "p", "q", True, t) for t in ('{"a":{"b":1.50},"b":"x","c":20310.00,"d":null,"e":true}', '{"a":1} junk', "{'a': 1}", "{}", "[1]", '{"a":NaN}')]
     got = runlog.result_values(spark.createDataFrame(log, "run_id long, patient_id string, query_name string, success boolean, result string"))
