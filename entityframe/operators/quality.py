@@ -19,6 +19,9 @@ from entityframe.sources.tables import ORDER_COLS, data_columns
 
 REPEAT = "_ef_repeat"
 
+# Types whose equal values are the same bits.
+_BITWISE_EQUAL = (T.StringType, T.BooleanType, T.IntegralType, T.DateType, T.TimestampType, T.DecimalType)
+
 
 def mark_repeats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add `_ef_repeat`: true when the row copies an earlier row in file order.
@@ -38,12 +41,27 @@ def mark_repeats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def dedupe(df: DataFrame) -> DataFrame:
-    """The table with only the first copy of every row, order columns kept."""
-    return mark_repeats(df).where(~F.col(REPEAT)).drop(REPEAT)
+    """The table with only the first copy of every row, order columns kept.
+
+    Rows are grouped as they are and never joined back, so the table is shuffled once.
+    """
+    cols = data_columns(df)
+    # Equal numbers may differ in their bits (0.0 and -0.0), so they are taken from the first copy.
+    numbers = [f.name for f in df.schema.fields if f.name in cols and not isinstance(f.dataType, _BITWISE_EQUAL)]
+    first = F.min(F.struct(*ORDER_COLS, *numbers))
+    grouped = df.groupBy(*[F.col(c).alias(f"_ef_g{i}") for i, c in enumerate(cols)]).agg(first.alias("_ef_first"))
+    return grouped.select(*[F.col("_ef_first").getField(c).alias(c) if c in numbers else F.col(f"_ef_g{i}").alias(c)
+                            for i, c in enumerate(cols)], *[F.col("_ef_first").getField(c).alias(c) for c in ORDER_COLS])
+
 
+def repeat_counts(df: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
+    """One row: rows, distinct rows and removed rows of a table.
 
-def repeat_counts(df: DataFrame) -> DataFrame:
-    """One row: rows, distinct rows and removed rows of a table."""
+    Where the distinct rows are stored already, they are counted and not looked for again.
+    """
+    if distinct is not None:
+        counts = df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(distinct.agg(F.count(F.lit(1)).alias("distinct_rows")))
+        return counts.select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("removed_rows"))
     cols = data_columns(df)
     per_row = df.groupBy(F.struct(*[F.col(c) for c in cols]).alias("_ef_k")).agg(F.count(F.lit(1)).alias("n"))
     out = per_row.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

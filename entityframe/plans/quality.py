@@ -53,7 +53,8 @@ def dedupe_source_rows(spark: SparkSession, folder: str, out: str | None = None)
     tables = load_tables(spark, folder, SOURCE_TABLES)
     run_concurrently([lambda name=name, df=df: _write_in_file_order(quality.dedupe(df), f"{out}/{name}")
                       for name, df in tables.items()])
-    return _union([quality.repeat_counts(df).select(F.lit(name).alias("table_name"), "*")
+    return _union([quality.repeat_counts(df, spark.read.schema(df.select(*data_columns(df)).schema).parquet(f"{out}/{name}"))
+                   .select(F.lit(name).alias("table_name"), "*")
                    for name, df in tables.items()])
 
 

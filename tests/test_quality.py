@@ -4,7 +4,9 @@ import re
 import pandas as pd
 import pyarrow.parquet as pq
 
+from entityframe.operators.quality import dedupe
 from entityframe.plans import quality, runs
+from entityframe.sources.tables import ORDER_COLS, read_parquet_table
 from tests.conftest import data_dir
 
 BATTERY = {"patient_demographics", "clinical_record_count", "healthcare_summary"}
@@ -78,3 +80,13 @@ def test_dedupe_keeps_first_copies_in_file_order(spark, scratch):
             firsts.append(k)
     stored = pq.read_table(scratch.replace("file:", "") + "/clean/observations").to_pandas()
     assert [row_key(r) for r in stored.itertuples(index=False)] == firsts
+
+
+def test_dedupe_shuffles_once_and_keeps_the_first_copy_bit_by_bit(spark, scratch):
+    # Made-up rows: equal numbers with different bits, nulls, and texts that differ in blanks.
+    rows = [(-0.0, "a", None), (0.0, "a", None), (float("nan"), "b", 1), (float("nan"), "b", 1), (None, None, None), (None, None, None), (1.0, "a ", 2)]
+    spark.createDataFrame(rows, "x double, s string, n int").coalesce(1).write.parquet(scratch + "/t")
+    kept = dedupe(read_parquet_table(spark, scratch + "/t"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = [tuple(r) for r in kept.orderBy(*ORDER_COLS).select("x", "s", "n").collect()]
+    assert [repr(r) for r in got] == [repr(rows[i]) for i in (0, 2, 4, 6)]
