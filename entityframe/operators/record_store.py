@@ -19,25 +19,58 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityframe.operators.entities import ENTITY, POS, key_of
-from entityframe.operators.wide import wide_records
+from entityframe.operators.wide import layout_of, wide_records
 from entityframe.session import child_names, path_exists
-from entityframe.sources.tables import ROSTER_TABLE
+from entityframe.sources.tables import ORDER_COLS, ROSTER_TABLE
 
+# Up to so many changed patients are sent to all tasks, which then pass on only these patients' rows.
+SENT_PATIENTS = 1_000_000
 
-def fingerprints(records: DataFrame) -> DataFrame:
-    """(patient_id, fingerprint, row_count): two 64-bit hashes over every value at every position, nulls included."""
-    columns = sorted(c for c in records.columns if c != ENTITY)
+
+def hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row's values in the given columns, nulls included."""
     # Spark's hash passes over nulls, so where they stand is hashed as well.
     values = [F.col(f"`{c}`") for c in columns] + [F.col(f"`{c}`").isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+
+
+def digested(tables: Mapping[str, DataFrame], roster_table: str = ROSTER_TABLE) -> dict[str, DataFrame]:
+    """The tables with two hashes in place of all columns that the wide record takes from one table only.
+
+    Their wide records differ where those of the whole tables do, and are much smaller.
+    """
+    layout, out = layout_of(tables), {}
+    for t, df in tables.items():
+        key, slots = key_of(df, t, roster_table), [s for s in layout.slots if s.table == t]
+        kept = [s.source for s in slots if s.source == key or len(layout.holders(s.name)) > 1]
+        one, two = hashes([s.source for s in slots if s.source not in kept])
+        out[t] = df.select(*[F.col(f"`{c}`") for c in kept], one.alias("_ef_hash1"), two.alias("_ef_hash2"), *ORDER_COLS)
+    return out
+
+
+def fingerprints(records: DataFrame) -> DataFrame:
+    """(patient_id, fingerprint, row_count): two 64-bit hashes over every value at every position, nulls included."""
     return records.groupBy(ENTITY).agg(
-        F.concat_ws("-", *[F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *values))) for seed in (1, 2)]).alias("fingerprint"),
+        F.concat_ws("-", *[F.hex(F.bit_xor(h)) for h in hashes(sorted(c for c in records.columns if c != ENTITY))]).alias("fingerprint"),
         F.count("*").alias("row_count"))
 
 
+def rows_of(tables: Mapping[str, DataFrame], patients: DataFrame, roster_table: str = ROSTER_TABLE) -> dict[str, DataFrame]:
+    """The tables as far as the wide records of these patients need them.
+
+    A wide record has only patients of the roster, so where they are too many
+    to send to all tasks, the roster alone is cut down to them.
+    """
+    few = patients.count() <= SENT_PATIENTS
+    ids = F.broadcast(patients) if few else patients
+    return {t: df.join(ids.withColumnRenamed(ENTITY, key), key, "left_semi") if few or t == roster_table else df
+            for t, df in tables.items() for key in [key_of(df, t, roster_table)]}
+
+
 def latest(spark: SparkSession, store: str) -> str | None:
     """The name of the last complete refresh."""
     done = [n for n in child_names(spark, f"{store}/index") if path_exists(spark, f"{store}/index/{n}/_SUCCESS")]
@@ -62,7 +95,7 @@ def refresh(spark: SparkSession, tables: Mapping[str, DataFrame], store: str, ro
     name = f"{int(before.split('-')[0]) + 1 if before else 0:010d}-{uuid.uuid4().hex[:8]}"
     schema = f"{ENTITY} string, fingerprint string, row_count long, refresh string"
     old = spark.read.parquet(f"{store}/index/{before}") if before else spark.createDataFrame([], schema)
-    new = fingerprints(wide_records(tables, roster_table))
+    new = fingerprints(wide_records(digested(tables, roster_table), roster_table))
     old = old.select(ENTITY, F.col("fingerprint").alias("_ef_was"), F.col("refresh").alias("_ef_in"))
     same = F.col("fingerprint").eqNullSafe(F.col("_ef_was"))
     change = F.when(F.col("_ef_was").isNull(), "added").when(F.col("fingerprint").isNull(), "removed").when(~same, "changed")
@@ -72,9 +105,9 @@ def refresh(spark: SparkSession, tables: Mapping[str, DataFrame], store: str, ro
 
     stale = found.where("change IN ('added', 'changed')").select(ENTITY)
     if not stale.isEmpty():
-        own = {t: df.join(stale.withColumnRenamed(ENTITY, key), key, "left_semi") for t, df in tables.items() for key in [key_of(df, t, roster_table)]}
-        wide_records(own, roster_table).withColumn("refresh", F.lit(name)).repartitionByRange(ENTITY, POS).sortWithinPartitions(ENTITY, POS) \
-            .write.parquet(f"{store}/records/{name}")
+        # Wide records come by patient already, so each patient's rows lie together without another shuffle.
+        own = rows_of(tables, stale, roster_table) if before else tables
+        wide_records(own, roster_table).withColumn("refresh", F.lit(name)).sortWithinPartitions(ENTITY, POS).write.parquet(f"{store}/records/{name}")
     kept = found.where("fingerprint IS NOT NULL").select(
         ENTITY, "fingerprint", "row_count", F.when(F.col("change").isNull(), F.col("_ef_in")).otherwise(F.lit(name)).alias("refresh"))
     kept.write.parquet(f"{store}/index/{name}")

@@ -53,3 +53,16 @@ def test_store_follows_deliveries(spark, scratch, monkeypatch):
     assert rows_by_patient(record_store.read_records(spark, scratch)) == after
     assert changes(second) == {}
     assert rows_by_patient(record_store.read_records(spark, scratch)) == after
+
+
+def test_deliveries_are_compared_by_hashes(spark, scratch, monkeypatch):
+    tables = load_tables(spark, data_dir("sf0.001"), CLINICAL_TABLES)
+    merged = []
+    monkeypatch.setattr(record_store, "wide_records", lambda t, r, real=wide_records: merged.append(sum(len(df.columns) for df in t.values())) or real(t, r))
+    monkeypatch.setattr(record_store, "SENT_PATIENTS", 0)  # more patients change than are sent to all tasks
+    record_store.refresh(spark, tables, scratch)
+    later = tables | {"encounters": tables["encounters"].where("ENCOUNTERCLASS <> 'virtual'")}
+    record_store.refresh(spark, later, scratch)
+    small, whole, again, _ = merged
+    assert small == again < whole / 2
+    assert rows_by_patient(record_store.read_records(spark, scratch)) == rows_by_patient(wide_records(later))
