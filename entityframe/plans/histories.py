@@ -68,7 +68,8 @@ def merge_patient_identities(spark: SparkSession, folder: str, out: str | None =
     tables = load_tables(spark, folder, CLINICAL_TABLES)
     patients, own = tables[ROSTER_TABLE], key_of(tables[ROSTER_TABLE], ROSTER_TABLE)
     ids = stored(components(patients, own, SAME_PERSON).select(F.col(ENTITY).alias("_ef_id"), "person_id"), "person-ids")
-    merged = ids.where("_ef_id <> person_id")
+    # Stored by themselves, the few merged ids are seen to be few, and the tables are not shuffled to meet them.
+    merged = stored(ids.where("_ef_id <> person_id"), "merged-ids")
 
     def renamed(table: str) -> DataFrame:
         df, key = tables[table], key_of(tables[table], table)

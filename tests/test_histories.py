@@ -71,3 +71,10 @@ def test_merged_persons_have_one_id_in_all_tables(spark, scratch):
     assert repr(written("patients.parquet")) == repr([r for i, r in first.items() if i is not None and person[i] == i])
     assert len(written("merged_registrations")) == sum(r["Id"] is None or person[r["Id"]] != r["Id"] for r in patients)
     assert all(not r.merged_ids for r in histories.merge_patient_identities(spark, f"{scratch}/out").collect())
+
+
+def test_tables_meet_the_merged_ids_alone(spark, scratch, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(histories, "stored", lambda df, name, real=histories.stored: kept.setdefault(name, real(df, name)))
+    persons = histories.merge_patient_identities(spark, data_dir("odd"), f"{scratch}/out").collect()
+    assert kept["merged-ids"].count() == sum(len(r.merged_ids) for r in persons) < kept["person-ids"].count()
