@@ -6,13 +6,14 @@
   `<path>/batch=<id>`, replacing that partition, so replaying a batch after a
   restart rewrites the same partition instead of adding to it; the current
   state is the latest row per key.
-* Rows of many tables in one stream: each row is carried as JSON text with
-  its table name, and parsed back with the table's schema inside a batch.
+* Rows of many tables in one stream: each row is carried in a struct column
+  of its own table, next to the table's name; the other tables' are null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from entityframe.sources.tables import BLOCK_COL, BLOCK_ROWS, FILE_COL, ORDER_CO
 
 BATCH = "batch"
 
-# Microsecond timestamps survive the JSON trip through a tagged stream.
+# Timestamps that differ in a microsecond have different texts.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -68,23 +69,18 @@ def latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_ef_v.{c}").alias(c) for c in cols]))
 
 
-def tagged(df: DataFrame, table: str, key: str | None) -> DataFrame:
-    """One table's stream rows as (table_name, patient_id, payload JSON, order columns)."""
-    cols = data_columns(df)
-    return df.select(
-        F.lit(table).alias("table_name"),
-        (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("patient_id"),
-        F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS).alias("payload"),
-        *ORDER_COLS,
-    )
+def together(streams: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
+    """The rows of many tables as one stream: (table_name, patient_id, order columns, one struct per table)."""
+    types = {t: df.select(*data_columns(df)).schema for t, df in streams.items()}
+    parts = [df.select(F.lit(t).alias("table_name"), F.col(keys[t]).cast("string").alias("patient_id"), *ORDER_COLS,
+                       *[(F.struct(*types[t].names) if u == t else F.lit(None).cast(types[u])).alias(f"_ef_{u}") for u in streams])
+             for t, df in streams.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def untag(batch: DataFrame, table: str, schema: T.StructType) -> DataFrame:
-    """A table's rows back from a tagged batch, with their order columns."""
-    rows = batch.where(F.col("table_name") == F.lit(table))
-    parsed = rows.select(F.from_json("payload", schema, JSON_OPTIONS)
-                         .alias("_ef_r"), *ORDER_COLS)
-    return parsed.select(*[F.col(f"_ef_r.{f.name}").alias(f.name) for f in schema.fields], *ORDER_COLS)
+def rows_of(rows: DataFrame, table: str) -> DataFrame:
+    """One table's rows out of those that `together` gives, with their order columns."""
+    return rows.where(F.col("table_name") == table).select(f"_ef_{table}.*", *ORDER_COLS)
 
 
 def stamp_order(df: DataFrame, batch_id: int) -> DataFrame:

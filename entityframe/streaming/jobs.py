@@ -20,7 +20,7 @@ from entityframe.operators.entities import ENTITY, key_of
 from entityframe.operators.summaries import source_column
 from entityframe.sources.tables import CLINICAL_TABLES, ORDER_COLS, ROSTER_TABLE, data_columns
 from entityframe.streaming.core import (
-    BATCH, latest, read_log, row_digest, stamp_order, tagged, untag, write_batch,
+    BATCH, latest, read_log, row_digest, rows_of, stamp_order, together, write_batch,
 )
 
 
@@ -171,7 +171,7 @@ def orphan_release(patients: DataFrame, observations: DataFrame, store: str, che
     schema = observations.select(*data_columns(observations)).schema
     pkey = key_of(patients, ROSTER_TABLE)
     okey = key_of(observations, table)
-    union = tagged(patients, ROSTER_TABLE, pkey).unionByName(tagged(observations, table, okey))
+    union = together({ROSTER_TABLE: patients, table: observations}, {ROSTER_TABLE: pkey, table: okey})
 
     def apply(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
@@ -179,7 +179,7 @@ def orphan_release(patients: DataFrame, observations: DataFrame, store: str, che
         write_batch(ids, f"{store}/roster", bid)
         roster_ids = read_log(spark, f"{store}/roster", T.StructType([T.StructField(ENTITY, T.StringType())]), bid) \
             .select(ENTITY).distinct()
-        rows = stamp_order(untag(batch, table, schema), bid).withColumn(ENTITY, F.col(okey).cast("string"))
+        rows = stamp_order(rows_of(batch, table), bid).withColumn(ENTITY, F.col(okey).cast("string"))
         held_schema = T.StructType(list(schema.fields) + [T.StructField(c, t) for c, t in
                                    (("_ef_file", T.StringType()), ("_ef_block", T.LongType()), ("_ef_row", T.LongType()))])
         prev = read_log(spark, f"{store}/quarantine", held_schema)
@@ -227,33 +227,24 @@ def query_battery(streams: Mapping[str, DataFrame], store: str, checkpoint: str,
                   buckets: int = BATTERY_BUCKETS) -> None:
     """Keep the battery's log current: each batch reruns it for the patients it touched.
 
-    Rows are stored per table, batch and patient-hash bucket; a batch's
-    touched patients are the keys it carries. Their three outcomes are
-    recomputed over their stored rows only (partition pruning skips other
-    buckets) and upserted into the log.
+    Rows are stored per batch, table and patient-hash bucket, in one pass over
+    the batch; its touched patients are the keys it carries. Their three
+    outcomes are recomputed over their stored rows only (partition pruning
+    skips other buckets) and upserted into the log.
     """
-    schemas = {t: df.select(*data_columns(df)).schema for t, df in streams.items()}
-    keys = {t: key_of(df, t) for t, df in streams.items()}
-    union = None
-    for t, df in streams.items():
-        part = tagged(df, t, keys[t])
-        union = part if union is None else union.unionByName(part)
+    union = together(streams, {t: key_of(df, t) for t, df in streams.items()})
+    schema = T.StructType([*union.schema.fields, T.StructField("_ef_bucket", T.IntegerType())])
 
     def apply(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
-        for t, schema in schemas.items():
-            rows = stamp_order(untag(batch, t, schema), bid).withColumn("_ef_bucket", _bucket(F.col(keys[t]), buckets))
-            rows.write.mode("overwrite").partitionBy("_ef_bucket").parquet(f"{store}/tables/{t}/{BATCH}={bid}")
-        touched = batch.where(F.col(ENTITY).isNotNull()).select(ENTITY).distinct()
-        hit = [r[0] for r in touched.select(_bucket(F.col(ENTITY), buckets)).distinct().collect()]
-        tables = {}
-        for t, schema in schemas.items():
-            full = T.StructType(list(schema.fields) + [T.StructField(c, ty) for c, ty in
-                                (("_ef_file", T.StringType()), ("_ef_block", T.LongType()), ("_ef_row", T.LongType()),
-                                 ("_ef_bucket", T.IntegerType()))])
-            rows = read_log(spark, f"{store}/tables/{t}", full, bid).where(F.col("_ef_bucket").isin(hit))
-            tables[t] = rows.drop(BATCH, "_ef_bucket").join(touched.withColumnRenamed(ENTITY, keys[t]), keys[t],
-                                                             "left_semi")
+        rows = stamp_order(batch, bid).withColumn("_ef_bucket", _bucket(F.col(ENTITY), buckets))
+        rows.write.mode("overwrite").partitionBy("table_name", "_ef_bucket").parquet(f"{store}/rows/{BATCH}={bid}")
+        history = read_log(spark, f"{store}/rows", schema, bid)
+        write_batch(history.where((F.col(BATCH) == bid) & F.col(ENTITY).isNotNull()).select(ENTITY, "_ef_bucket").distinct(), f"{store}/touched", bid)
+        touched = spark.read.parquet(f"{store}/touched/{BATCH}={bid}")
+        hit = [r[0] for r in touched.select("_ef_bucket").distinct().collect()]
+        mine = history.where(F.col("_ef_bucket").isin(hit)).join(touched, ENTITY, "left_semi")
+        tables = {t: rows_of(mine, t) for t in streams}
         outs = [battery.outcomes(q, tables) for q in battery.BATTERY]
         log = outs[0]
         for o in outs[1:]:

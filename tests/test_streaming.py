@@ -1,6 +1,8 @@
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from entityframe.streaming import core, jobs, readmissions
 
 
@@ -64,3 +66,35 @@ def test_readmissions_are_corrected_by_late_rows_and_survive_a_restart(spark, sc
     assert got == first and run("none", []) == first
     got = run("f2", [("h", "p", stay, at(20), at(21)), ("g", "p", stay, at(20), at(20)), ("y", "x", "wellness", at(900), None)])
     assert got == first | {"a": ("g", "readmitted"), "b": (None, "clear"), "g": ("h", "readmitted"), "h": ("b", "readmitted")}
+
+
+# Made-up tables, with what the battery reads of them.
+BATTERY_ROWS = {
+    "patients": ([("p", "Ann", "Lee", "F", "1990", 1.5, 2.0)], "Id string, FIRST string, LAST string, GENDER string, BIRTHDATE string, "
+                 "HEALTHCARE_EXPENSES double, HEALTHCARE_COVERAGE double"),
+    "conditions": ([("p", "flu"), ("p", "cold"), (None, "flu")], "PATIENT string, DESCRIPTION string"),
+    "medications": ([("p", "tea")], "PATIENT string, DESCRIPTION string"),
+    "procedure_records": ([("p", "1"), ("q", "2")], "PATIENT string, CODE string"),
+}
+
+
+def counted_streams(spark, root, tables, read):
+    """Streams of the tables that add to the accumulator `read` whenever a row is read."""
+    def note(text):
+        read.add(1)
+        return text
+
+    out = {}
+    for t, (rows, schema) in tables.items():
+        drop(spark, rows, f"{root}/{t}", "f1", schema)
+        df = core.read_stream(spark, f"{root}/{t}", spark.createDataFrame([], schema).schema)
+        out[t] = df.withColumn(df.columns[1], F.udf(note, "string")(df.columns[1]))
+    return out
+
+
+def test_battery_reads_a_batch_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+    jobs.query_battery(counted_streams(spark, f"{scratch}/in", BATTERY_ROWS, read), f"{scratch}/store", f"{scratch}/ck")
+    assert read.value == sum(len(rows) for rows, _ in BATTERY_ROWS.values())
+    log = {r.query_name: r.result for r in jobs.current_battery_log(spark, f"{scratch}/store").collect()}
+    assert log["clinical_record_count"] == {"total_records": "2", "unique_medications": "1", "unique_conditions": "2"}
