@@ -187,8 +187,11 @@ def orphan_release(patients: DataFrame, observations: DataFrame, store: str, che
             prev = prev.where(F.col(BATCH) == bid - 1).drop(BATCH).withColumn(ENTITY, F.col(okey).cast("string"))
             rows = rows.unionByName(prev)
         cols = [*schema.fieldNames(), *ORDER_COLS]
-        write_batch(rows.join(roster_ids, ENTITY, "left_semi").select(*cols), f"{store}/clean", bid)
-        write_batch(rows.join(roster_ids, ENTITY, "left_anti").select(*cols), f"{store}/quarantine", bid)
+        # Both tables are written from one join.
+        matched = rows.join(roster_ids.withColumn("_ef_known", F.lit(True)), ENTITY, "left").select(*cols, "_ef_known").persist()
+        write_batch(matched.where("_ef_known").select(*cols), f"{store}/clean", bid)
+        write_batch(matched.where("_ef_known IS NULL").select(*cols), f"{store}/quarantine", bid)
+        matched.unpersist()
 
     (union.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
      .trigger(availableNow=True).start().awaitTermination())

@@ -98,3 +98,15 @@ def test_battery_reads_a_batch_once(spark, scratch):
     assert read.value == sum(len(rows) for rows, _ in BATTERY_ROWS.values())
     log = {r.query_name: r.result for r in jobs.current_battery_log(spark, f"{scratch}/store").collect()}
     assert log["clinical_record_count"] == {"total_records": "2", "unique_medications": "1", "unique_conditions": "2"}
+
+
+def test_orphan_release_joins_a_batch_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+    tables = {"patients": ([("p", "Ann")], "Id string, FIRST string"),
+              "observations": ([("p", "1"), ("p", "1"), ("q", "2"), (None, "3")], "PATIENT string, VALUE string")}  # made up
+    streams = counted_streams(spark, f"{scratch}/in", tables, read)
+    jobs.orphan_release(streams["patients"], streams["observations"], f"{scratch}/store", f"{scratch}/ck")
+    assert read.value <= 2 * 5  # once for the patients, once for the rows
+    schema = spark.createDataFrame([], tables["observations"][1]).schema
+    assert sorted(map(tuple, jobs.current_clean(spark, f"{scratch}/store", schema).collect())) == [("p", "1"), ("p", "1")]
+    assert {tuple(r) for r in jobs.current_quarantine(spark, f"{scratch}/store", schema).collect()} == {("q", "2", "orphan_key"), (None, "3", "null_key")}
